@@ -62,4 +62,4 @@ unscored AS (SELECT * FROM usable WHERE content IS NULL OR wording IS NULL)
 
 def with_current(body: str) -> str:
     """Prefix a query with the current-summary CTEs (``body`` may add more CTEs after a comma)."""
-    return "WITH " + CURRENT_SUMMARIES_SQL + body
+    return "WITH RECURSIVE " + CURRENT_SUMMARIES_SQL + body
