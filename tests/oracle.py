@@ -26,7 +26,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -48,9 +48,28 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return (v is None, f"{v:.4f}")
+    if isinstance(v, tuple):
+        return (False, str(tuple(_sort_key(x) for x in v)))
+    return (v is None, str(v))
+
+
 def rows(records) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def close(a, b) -> bool:
+    """Equal values; floats equal within 1e-9 relative or absolute."""
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -66,5 +85,5 @@ def assert_same(df, root: str, sql: str) -> None:
     got = spark_rows(df)
     want = duck_rows(root, sql, df.columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not close(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
