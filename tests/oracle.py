@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -31,6 +32,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -39,12 +42,8 @@ def _norm(v):
         return int(v)
     if isinstance(v, int):
         return v
-    try:
-        import datetime
-        if isinstance(v, datetime.datetime):
-            return pd.Timestamp(v).tz_localize(None) if v.tzinfo else pd.Timestamp(v)
-    except Exception:
-        pass
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize(None) if v.tzinfo else pd.Timestamp(v)
     return v
 
 
