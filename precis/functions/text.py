@@ -41,7 +41,11 @@ def has_text(text: Column | str) -> Column:
 
 
 def ngrams(arr: Column | str, n: int) -> Column:
-    """Consecutive ``n``-token sequences joined by one blank; shorter arrays give []."""
+    """Consecutive ``n``-token sequences joined by one blank; shorter arrays give [].
+
+    Pass a column reference, not an expression: the array is read once per
+    element inside the lambda.
+    """
     a = col_(arr)
     starts = F.slice(a, 1, F.greatest(F.size(a) - n + 1, F.lit(0)))
     return F.transform(starts, lambda x, i: F.concat_ws(" ", x, *[F.get(a, i + k) for k in range(1, n)]))

@@ -47,3 +47,51 @@ def extend_dictionary(word_freq: DataFrame, texts: DataFrame, text: str = "promp
     both = base.unionByName(seen)
     return (both.groupBy("word")
             .agg(F.sum("freq").cast("long").alias("freq"), (F.max("known") == 0).alias("added")))
+
+
+def deletion_keys(words: DataFrame, word: str) -> DataFrame:
+    """``word, key`` for the word itself and each string made by deleting one of its characters."""
+    w = F.col(word)
+    dels = F.transform(F.sequence(F.lit(1), F.greatest(F.length(w), F.lit(1))),
+                       lambda i: F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, F.length(w))))
+    keys = F.array_distinct(F.concat(F.array(w), F.when(F.length(w) > 0, dels).otherwise(F.array())))
+    return words.select(word, F.explode(keys).alias("key"))
+
+
+def corrections(unknown: DataFrame, word_freq: DataFrame) -> DataFrame:
+    """``u, d``: the chosen dictionary word for each unknown word that has a candidate.
+
+    Candidates share a deletion key (each side: the word or the word with one
+    character deleted), found by an equi-join of the two key tables, so no
+    unknown word is compared with the whole dictionary.  The choice is the
+    least edit distance, then the highest freq, then the smallest word.
+    """
+    dict_keys = deletion_keys(word_freq.select("word", "freq"), "word").join(word_freq, "word")
+    u_keys = deletion_keys(unknown.select("u").distinct(), "u")
+    pairs = u_keys.join(bounded(dict_keys), "key").select("u", F.col("word").alias("d"), "freq").distinct()
+    scored = pairs.withColumn("lev", F.levenshtein("u", "d"))
+    best = F.min(F.struct("lev", (-F.col("freq")).alias("nf"), "d"))
+    return scored.groupBy("u").agg(best.alias("b")).select("u", F.col("b.d").alias("d"))
+
+
+def correct_texts(rows: DataFrame, word_freq: DataFrame, key: str = "student_id",
+                  text: str = "text") -> DataFrame:
+    """``key, fixed_text, corrected``: unknown letter-run words replaced by their correction.
+
+    Texts are split into alternating letter runs and other runs, so joining
+    the pieces back gives the text unchanged except for replaced words.  The
+    work on words is done once per distinct unknown word; the per-row
+    re-assembly is bounded by one row's text.
+    """
+    pieces = rows.select(key, F.posexplode(F.regexp_extract_all(F.col(text), F.lit(r"\p{L}+|[^\p{L}]+"), 0))
+                         .alias("pos", "piece"))
+    letters = pieces.where(F.col("piece").rlike(r"^\p{L}")).select(F.lower("piece").alias("u")).distinct()
+    unknown = letters.join(bounded(word_freq.select(F.col("word").alias("u"))), "u", "left_anti")
+    fix = corrections(unknown, word_freq)
+    joined = pieces.join(fix, F.lower(pieces["piece"]) == fix["u"], "left")
+    gathered = joined.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("pos", F.coalesce("d", "piece").alias("p")))).alias("_p"),
+        F.count("d").alias("corrected"))
+    out = rows.select(key, text).join(gathered, key, "left")
+    fixed = F.when(F.col("_p").isNull(), F.col(text)).otherwise(F.array_join(F.transform("_p", lambda x: x["p"]), ""))
+    return out.select(key, fixed.alias("fixed_text"), F.coalesce("corrected", F.lit(0)).cast("long").alias("corrected"))

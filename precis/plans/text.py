@@ -145,3 +145,52 @@ d AS (SELECT (ingested_at AT TIME ZONE 'UTC')::DATE AS ingest_day,
              (epoch_us(ingested_at) - epoch_us(submitted_at)) / 1e6 AS delay FROM s)
 SELECT ingest_day, count(*) AS rows, count(*) FILTER (WHERE delay > 86400) AS late_rows,
        max(delay) AS max_delay_seconds, avg(delay) AS mean_delay_seconds FROM d GROUP BY ingest_day"""
+
+
+def spell_correct(spark: SparkSession, root: str) -> DataFrame:
+    """Each current summary with unknown words replaced by the closest, most frequent dictionary word."""
+    inp = Inputs(spark, root)
+    from precis.operators.spelling import correct_texts
+    rows = inp.current.where("has_text").select("student_id", "text")
+    return correct_texts(rows, inp.table("word_freq"))
+
+
+SPELL_CORRECT_SQL = with_current(r""",
+pieces AS (SELECT student_id, unnest(p) AS piece, generate_subscripts(p, 1) AS pos FROM (
+             SELECT student_id, regexp_extract_all(text, '\p{L}+|[^\p{L}]+') AS p FROM cur
+             WHERE text IS NOT NULL AND regexp_matches(text, '\S'))),
+unk AS (SELECT DISTINCT lower(piece) AS u FROM pieces WHERE regexp_matches(piece, '^\p{L}')
+        AND lower(piece) NOT IN (SELECT word FROM word_freq)),
+ukeys AS (SELECT DISTINCT u, k FROM (SELECT u, unnest([u] || list_transform(range(1, length(u) + 1),
+          lambda i: substring(u, 1, i - 1) || substring(u, i + 1))) AS k FROM unk)),
+dkeys AS (SELECT DISTINCT word, freq, k FROM (SELECT word, freq, unnest([word] || list_transform(range(1, length(word) + 1),
+          lambda i: substring(word, 1, i - 1) || substring(word, i + 1))) AS k FROM word_freq)),
+cand AS (SELECT DISTINCT u, word AS d, freq, levenshtein(u, word) AS lev FROM ukeys JOIN dkeys USING (k)),
+fix AS (SELECT u, arg_min(d, (lev, -freq, d)) AS d FROM cand GROUP BY u)
+SELECT p.student_id, string_agg(coalesce(f.d, p.piece), '' ORDER BY p.pos) AS fixed_text, count(f.d) AS corrected
+FROM pieces p LEFT JOIN fix f ON lower(p.piece) = f.u GROUP BY p.student_id""")
+
+
+def entity_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per usable summary and entity label: distinct gazetteer entities shared with its prompt."""
+    from precis.operators.entities import shared_entities
+    inp = Inputs(spark, root)
+    return shared_entities(inp.usable, inp.prompts, inp.table("gazetteer"))
+
+
+ENTITY_OVERLAP_SQL = with_current(r""",
+g AS (SELECT DISTINCT lower(phrase) AS phrase, label FROM gazetteer),
+st AS (SELECT student_id, prompt_id, regexp_extract_all(lower(text), '[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_]') AS t FROM usable),
+pt AS (SELECT prompt_id, regexp_extract_all(lower(prompt_text), '[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_]') AS t FROM prompts),
+sg AS (SELECT DISTINCT student_id, prompt_id, x AS phrase FROM (SELECT student_id, prompt_id, unnest(
+         list_concat(t, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]),
+                     list_transform(range(1, len(t) - 1), lambda i: t[i] || ' ' || t[i + 1] || ' ' || t[i + 2]),
+                     list_transform(range(1, len(t) - 2), lambda i: t[i] || ' ' || t[i + 1] || ' ' || t[i + 2] || ' ' || t[i + 3]))) AS x FROM st)),
+pg AS (SELECT DISTINCT prompt_id, x AS phrase FROM (SELECT prompt_id, unnest(
+         list_concat(t, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]),
+                     list_transform(range(1, len(t) - 1), lambda i: t[i] || ' ' || t[i + 1] || ' ' || t[i + 2]),
+                     list_transform(range(1, len(t) - 2), lambda i: t[i] || ' ' || t[i + 1] || ' ' || t[i + 2] || ' ' || t[i + 3]))) AS x FROM pt)),
+se AS (SELECT DISTINCT sg.student_id, sg.prompt_id, g.phrase, g.label FROM sg JOIN g USING (phrase)),
+pe AS (SELECT DISTINCT pg.prompt_id, g.phrase, g.label FROM pg JOIN g USING (phrase))
+SELECT se.student_id, se.label, count(*) AS shared FROM se JOIN pe USING (prompt_id, phrase, label)
+GROUP BY se.student_id, se.label""")
