@@ -88,7 +88,12 @@ def correct_texts(rows: DataFrame, word_freq: DataFrame, key: str = "student_id"
     letters = pieces.where(F.col("piece").rlike(r"^\p{L}")).select(F.lower("piece").alias("u")).distinct()
     unknown = letters.join(bounded(word_freq.select(F.col("word").alias("u"))), "u", "left_anti")
     fix = corrections(unknown, word_freq)
-    joined = pieces.join(fix, F.lower(pieces["piece"]) == fix["u"], "left")
+    # Only letter runs can be corrected; white space and punctuation pieces,
+    # the most repeated keys of all, bypass the join.
+    is_word = F.col("piece").rlike(r"^\p{L}")
+    words = pieces.where(is_word).withColumn("u", F.lower("piece")).join(fix, "u", "left").drop("u")
+    others = pieces.where(~is_word).withColumn("d", F.lit(None).cast("string"))
+    joined = words.unionByName(others)
     gathered = joined.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("pos", F.coalesce("d", "piece").alias("p")))).alias("_p"),
         F.count("d").alias("corrected"))

@@ -27,7 +27,10 @@ def current_summaries(summaries: DataFrame) -> DataFrame:
     Adds ``has_text`` (a non-blank character present) and ``scored`` (both
     scores non-null).
     """
-    s = summaries.select("student_id", "prompt_id", "text", nan_to_null("content").alias("content"),
+    # student_id is never NULL; saying so up front gives every branch that
+    # starts here the same plan, so Spark computes the aggregation once and
+    # reuses its shuffle output.
+    s = summaries.where(F.col("student_id").isNotNull()).select("student_id", "prompt_id", "text", nan_to_null("content").alias("content"),
                          nan_to_null("wording").alias("wording"), "submitted_at", "ingested_at")
     latest = F.max(F.struct("submitted_at", "ingested_at", "text", "prompt_id", "content", "wording"))
     cur = s.groupBy("student_id").agg(latest.alias("r"))

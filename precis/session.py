@@ -15,6 +15,7 @@ def build_session(master: str = "local[*]", app: str = "precis",
 
     AQE re-plans joins from measured sizes and splits skewed partitions; the
     session time zone is UTC because every timestamp of the data is UTC.
+    Settings already present on a running session are not changed.
     """
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -23,6 +24,10 @@ def build_session(master: str = "local[*]", app: str = "precis",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # streaming state (one entry per student for the upsert) lives in
+               # RocksDB on local disk, checkpointed, instead of the JVM heap
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in (extra or {}).items():
