@@ -59,3 +59,11 @@ SELECT prompt_id, prompt_title,
        prompt_question IS NULL OR NOT regexp_matches(prompt_question, '\S') AS question_missing,
        length(prompt_text) AS text_chars
 FROM prompts"""
+
+
+SUMMARY_QUARANTINE_SQL = with_current(r"""
+SELECT student_id, prompt_id, text, submitted_at,
+       CASE WHEN text IS NULL OR NOT regexp_matches(text, '\S') THEN 'blank_text' ELSE 'unknown_prompt' END AS reason
+FROM cur
+WHERE text IS NULL OR NOT regexp_matches(text, '\S') OR prompt_id IS NULL
+   OR prompt_id NOT IN (SELECT prompt_id FROM prompts WHERE prompt_id IS NOT NULL)""")

@@ -8,16 +8,27 @@ import datetime as dt
 import os
 import tempfile
 
-from precis.sources.tables import SCHEMAS
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from precis.streaming import summaries as st
 
 
 def ts(day, hour=0):
-    return dt.datetime(2026, 1, day, hour)
+    return dt.datetime(2026, 1, day, hour, tzinfo=dt.timezone.utc)
+
+
+ARROW_SCHEMA = pa.schema([("student_id", pa.string()), ("prompt_id", pa.string()), ("text", pa.string()),
+                          ("content", pa.float64()), ("wording", pa.float64()),
+                          ("submitted_at", pa.timestamp("us", tz="UTC")), ("ingested_at", pa.timestamp("us", tz="UTC"))])
 
 
-def write_file(spark, folder, name, rows):
-    spark.createDataFrame(rows, SCHEMAS["summaries"]).coalesce(1).write.parquet(os.path.join(folder, name))
+def write_file(folder, name, rows):
+    """One Parquet file named ``name`` in ``folder``, as the summary log delivers them."""
+    columns = list(zip(*rows))
+    table = pa.Table.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(columns, ARROW_SCHEMA)],
+                                 schema=ARROW_SCHEMA)
+    pq.write_table(table, os.path.join(folder, name))
 
 
 def read_table(spark, folder, target, checkpoint):
@@ -32,7 +43,7 @@ def test_upsert_restarts_and_keeps_latest(spark):
     first = [("s1", "p1", "old text", 1.0, 2.0, ts(5), ts(5, 1)),
              ("s1", "p1", "old text", 1.0, 2.0, ts(5), ts(5, 1)),  # exact repeat
              ("s2", "p2", None, None, None, ts(6), ts(6, 2))]
-    write_file(spark, src, "summaries_1", first)
+    write_file(src, "summaries_1.parquet", first)
     table = read_table(spark, src, target, checkpoint)
     assert table["s1"]["text"] == "old text" and table["s1"]["revisions"] == 1
     assert table["s2"]["text"] is None
@@ -41,7 +52,7 @@ def test_upsert_restarts_and_keeps_latest(spark):
     assert {k: tuple(v) for k, v in again.items()} == {k: tuple(v) for k, v in table.items()}
 
     second = [("s1", "p1", "new text", 3.0, 4.0, ts(7), ts(7, 1))]
-    write_file(spark, src, "summaries_2", second)
+    write_file(src, "summaries_2.parquet", second)
     table = read_table(spark, src, target, checkpoint)
     assert table["s1"]["text"] == "new text" and table["s1"]["revisions"] == 2
     assert table["s1"]["content"] == 3.0
