@@ -46,8 +46,8 @@ class Inputs:
 # student, with the usable, scored and unscored subsets.
 CURRENT_SUMMARIES_SQL = r"""
 s0 AS (SELECT DISTINCT student_id, prompt_id, text,
-              CASE WHEN isnan(content) THEN NULL ELSE content END AS content,
-              CASE WHEN isnan(wording) THEN NULL ELSE wording END AS wording,
+              CASE WHEN isnan(content) OR content::VARCHAR ILIKE '%nan%' THEN NULL ELSE content END AS content,
+              CASE WHEN isnan(wording) OR wording::VARCHAR ILIKE '%nan%' THEN NULL ELSE wording END AS wording,
               submitted_at, ingested_at FROM summaries),
 cur AS (SELECT * EXCLUDE (rn) FROM (
           SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY submitted_at DESC,

@@ -17,10 +17,12 @@ def clean_preds(inp: Inputs) -> DataFrame:
     return pr.clean_predictions(inp.table("fold_predictions"))
 
 
-# Cleaned predictions and the per-model means, in DuckDB.
+# Cleaned predictions and the per-model means, in DuckDB.  A NaN is also
+# recognised by its text form: DuckDB can fold isnan() to false from the
+# Parquet column statistics even when the column holds NaN.
 PRED_SQL = """,
 fp AS (SELECT DISTINCT student_id, model_id, target, fold,
-              CASE WHEN isnan(pred) THEN NULL ELSE pred END AS pred FROM fold_predictions),
+              CASE WHEN isnan(pred) OR pred::VARCHAR ILIKE '%nan%' THEN NULL ELSE pred END AS pred FROM fold_predictions),
 mm AS (SELECT student_id, target, model_id, avg(pred) AS pred_mean, count(pred) AS n_folds, min(fold) AS fold
        FROM fp GROUP BY ALL),
 blend AS (SELECT student_id, avg(pred_mean) FILTER (WHERE target = 'content') AS content,
@@ -111,5 +113,5 @@ def predictions_by_fold(spark: SparkSession, root: str) -> DataFrame:
 
 
 PREDICTIONS_BY_FOLD_SQL = """
-SELECT DISTINCT student_id, model_id, target, fold, CASE WHEN isnan(pred) THEN NULL ELSE pred END AS pred
+SELECT DISTINCT student_id, model_id, target, fold, CASE WHEN isnan(pred) OR pred::VARCHAR ILIKE '%nan%' THEN NULL ELSE pred END AS pred
 FROM fold_predictions"""
