@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from precis.plans.common import Inputs
-from precis.session import output_path
+from precis.session import output_path, source_tag
 
 RUN_KEY = ["run_id", "model_id", "fold"]
 METRIC_COLUMNS = ["run_id", "model_id", "fold", "epoch", "train_loss", "valid_loss", "content_rmse",
@@ -39,12 +39,9 @@ def append_distinct(new_rows: DataFrame, path: str) -> DataFrame:
 def run_metrics_append(spark: SparkSession, root: str) -> DataFrame:
     """Per-epoch training log appended idempotently to the run-metrics table."""
     rows = Inputs(spark, root).table("run_metrics").select(*METRIC_COLUMNS)
-    return append_distinct(rows, output_path(spark, "run_metrics", _table_tag(root)))
+    return append_distinct(rows, output_path(spark, "run_metrics", source_tag(root)))
 
 
-def _table_tag(root: str) -> str:
-    return "src=" + "".join(ch if ch.isalnum() else "_" for ch in root.strip("/"))
-
 
 RUN_METRICS_APPEND_SQL = "SELECT DISTINCT * FROM run_metrics"
 

@@ -62,3 +62,8 @@ def work_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """Path of a named output below the work folder."""
     return "/".join([work_dir(spark), *parts])
+
+
+def source_tag(root: str) -> str:
+    """A folder-name-safe tag of an input folder, so outputs of different inputs stay apart."""
+    return "src=" + "".join(c if c.isalnum() else "_" for c in root.strip("/"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from precis.session import output_path
+from precis.session import output_path, source_tag
 from precis.sources.tables import SCHEMAS
 
 ROW_COLUMNS = ["student_id", "prompt_id", "text", "content", "wording", "submitted_at", "ingested_at"]
@@ -108,13 +108,10 @@ def daily_submissions(spark: SparkSession, folder: str, target: str, checkpoint:
         F.sum("rows").alias("submissions"), F.count("*").alias("students"), F.sum("late").alias("late"))
 
 
-def _tag(root: str) -> str:
-    return "".join(c if c.isalnum() else "_" for c in root.strip("/"))
-
 
 def summary_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Keyed table of each student's latest submission, kept current by a restartable stream."""
-    tag = _tag(root)
+    tag = source_tag(root)
     return upsert_summaries(spark, root, output_path(spark, "streams", "summary_upsert", tag, "table"),
                             output_path(spark, "streams", "summary_upsert", tag, "checkpoint"),
                             file_glob="summaries.parquet")
@@ -122,7 +119,7 @@ def summary_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def prompt_daily_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Submissions, students and late rows per prompt and UTC day, from the summary stream."""
-    tag = _tag(root)
+    tag = source_tag(root)
     return daily_submissions(spark, root, output_path(spark, "streams", "daily", tag, "table"),
                              output_path(spark, "streams", "daily", tag, "checkpoint"),
                              file_glob="summaries.parquet")
