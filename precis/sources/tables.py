@@ -53,3 +53,16 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table of ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan CSV files of table ``name`` (header row, RFC 4180 quoting) with its declared schema.
+
+    Quoted fields may hold commas, doubled quotes and line breaks, so records
+    may span lines (``multiLine``); such files are read whole per file rather
+    than split, which keeps every record intact.  Empty fields, quoted or
+    not, read as NULL, as CSV readers of data frames commonly do; text that
+    must stay distinct from NULL belongs in Parquet.
+    """
+    return (spark.read.schema(SCHEMAS[name]).option("header", True).option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("mode", "FAILFAST").csv(path))
