@@ -52,7 +52,12 @@ def ngrams(arr: Column | str, n: int) -> Column:
 
 
 def shared_count(left: Column, right: Column) -> Column:
-    """Number of distinct elements present in both arrays."""
+    """Number of distinct elements present in both arrays.
+
+    ``array_intersect`` hashes its second array for every row and probes it
+    with the first, so pass the shorter array second: a summary's n-grams,
+    not the prompt's.
+    """
     return F.size(F.array_intersect(left, right)).cast("long")
 
 
