@@ -25,7 +25,7 @@ def _count_at_most(loads: np.ndarray, size: int, value: np.ndarray) -> np.ndarra
     return np.where(v >= loads[None, :], (v - loads[None, :]) // size + 1, 0).sum(axis=1)
 
 
-def _pick(loads: np.ndarray, size: int, index: np.ndarray) -> np.ndarray:
+def fold_of_position(loads: np.ndarray, size: int, index: np.ndarray) -> np.ndarray:
     """Fold of the ``index``-th (0-based) group of a run of equal-sized groups.
 
     Greedy placement of equal sizes takes, at every step, the smallest
@@ -64,7 +64,7 @@ def run_start_loads(runs: list[tuple[int, int]], k: int) -> dict[int, list[int]]
     for size, count in sorted(runs, key=lambda r: -r[0]):
         out[size] = loads.tolist()
         last = np.array([count - 1], dtype=np.int64)
-        f_last = int(_pick(loads, size, last)[0])
+        f_last = int(fold_of_position(loads, size, last)[0])
         lo = np.array([loads.min()], dtype=np.int64)
         hi = lo + count * size
         while lo[0] < hi[0]:
@@ -111,7 +111,7 @@ def group_fold_map(rows: DataFrame, group: str, k: int = 4) -> DataFrame:
         for pdf in batches:
             folds_out = np.empty(len(pdf), dtype=np.int32)
             for (size, loads), idx in pdf.groupby(["n", pdf["start_loads"].map(tuple)]).groups.items():
-                folds_out[pdf.index.get_indexer(idx)] = _pick(np.array(loads, dtype=np.int64), int(size),
+                folds_out[pdf.index.get_indexer(idx)] = fold_of_position(np.array(loads, dtype=np.int64), int(size),
                                                               pdf.loc[idx, "_i"].to_numpy())
             yield pd.DataFrame({group: pdf[group], "fold": folds_out})
 

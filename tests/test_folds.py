@@ -84,3 +84,24 @@ def test_equal_width_bins(spark):
     assert got == [(0.0, 0), (0.5, 0), (1.0, 0), (9.99, 9), (10.0, 9)]
     same = spark.createDataFrame([(2.0,), (2.0,)], "v DOUBLE")
     assert {r["b"] for r in folds.equal_width_bin(same, "v", 10, "b").collect()} == {0}
+
+
+def test_closed_form_placement_matches_greedy_walk():
+    rng = np.random.default_rng(7)
+    for _ in range(200):
+        k = int(rng.integers(2, 7))
+        n_groups = int(rng.integers(k, 80))
+        sizes = rng.integers(1, 9, size=n_groups)
+        if rng.random() < 0.5:
+            sizes[0] = int(sizes.sum())  # one group holding about half of all rows
+        named = {f"g{i:03d}": int(n) for i, n in enumerate(sizes)}
+        want = brute_force_greedy(named, k)
+        runs: dict[int, list[str]] = {}
+        for g, n in named.items():
+            runs.setdefault(n, []).append(g)
+        starts = folds.run_start_loads([(n, len(gs)) for n, gs in runs.items()], k)
+        got = {}
+        for n, gs in runs.items():
+            placed = folds.fold_of_position(np.array(starts[n], dtype=np.int64), n, np.arange(len(gs)))
+            got.update(zip(sorted(gs), placed.tolist()))
+        assert got == want
