@@ -29,6 +29,11 @@ PASSAGE_WORDS = 50
 SPACING = 3
 
 
+def is_passage(line: str) -> bool:
+    """Whether a line has PASSAGE_WORDS words, counted by the blanks between them."""
+    return line.count(" ") >= PASSAGE_WORDS - 1
+
+
 def chunk_lines(lines: list[str]) -> list[tuple[int, int]]:
     """Chunks as (first line, number of lines), in order and without gaps.
 
@@ -38,7 +43,7 @@ def chunk_lines(lines: list[str]) -> list[tuple[int, int]]:
     chunks: list[tuple[int, int]] = []
     start, before = 0, 0
     for i, line in enumerate(lines):
-        if len(line) >= 2 * PASSAGE_WORDS - 1 and len(line.split()) >= PASSAGE_WORDS:
+        if is_passage(line):
             if i > start:
                 chunks.append((start, i - start))
             chunks.append((i, 1))
@@ -61,8 +66,10 @@ def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, key, text in zip(*(c.to_pylist() for c in batch.columns)):
             lines, seen = text.split("\n"), set()
             for first, n in chunk_lines(lines):
+                if n == 1 and not is_passage(lines[first]):
+                    continue
                 body = "\n".join(lines[first:first + n])
-                if (n == 1 and len(body.split()) < PASSAGE_WORDS) or not body.strip():
+                if not body or body.isspace():
                     continue
                 rows.append((doc, key, first, n, xxhash.xxh3_64_intdigest(body) - (1 << 63), body, body in seen))
                 seen.add(body)
