@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -176,10 +177,10 @@ def decode(ids: list[int] | np.ndarray, vocabulary: Vocabulary) -> str:
     return spelled(np.asarray(ids, dtype=np.int64), vocabulary)[0].decode(errors="replace").removeprefix(" ")
 
 
-def encode_rows(shared, n: int):
+def encode_rows(shared, key: int, n: int):
     """Task code: (row columns..., text) to ids, scores and whether the ids decode to the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = once_per_process(("pieces", shared.id), lambda: Vocabulary(*shared.value))
+        vocabulary = once_per_process(("pieces", key), lambda: Vocabulary(*shared.value))
         for batch in slices(batches, "text"):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             rows = [encode(t, vocabulary, n) for t in texts]
@@ -203,8 +204,9 @@ def encoded(docs: DataFrame, model: str, n: int = BEST) -> DataFrame:
     """
     vocabulary = read_vocabulary(model)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.pieces, vocabulary.byte_ids))
+    key = crc32("\n".join(vocabulary.pieces).encode())
     return docs.select("doc_id", "text").mapInArrow(
-        encode_rows(shared, n), "doc_id long, ids array<int>, n_tokens int, best_scores array<double>, round_trip boolean")
+        encode_rows(shared, key, n), "doc_id long, ids array<int>, n_tokens int, best_scores array<double>, round_trip boolean")
 
 
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
