@@ -7,7 +7,7 @@ the end back to the start, so the search meets segmentations best first.
 
 No piece of the vocabulary continues from another character into a blank, or
 holds a line break, so a text falls into units that are solved by themselves
-and repeat often.  The best N segmentations of the text then follow from those
+and repeat often; so does a word before a stop that no piece joins to a letter.  The best N segmentations of the text then follow from those
 of a few units: a unit with a smaller loss is changed before any other.
 
 A character without a piece is written as its UTF-8 bytes.
@@ -33,9 +33,9 @@ from precis.llm.frames import once_per_process, read_rows, slices
 ship_by_value(__name__)
 
 BEST = 3
-KEPT_UNITS = 500_000
+KEPT_UNITS = 1_000_000
 BLANK = "▁"
-UNIT = re.compile(f"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+")
+STOPS = ",.;:!?"
 #: What a character without a piece costs beyond the worst piece.
 UNKNOWN = 10.0
 
@@ -50,6 +50,10 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(re.search(f"[^{BLANK}]{BLANK}|\n", p) for p in self.pieces):
             raise ValueError("a piece continues across a blank or a line break")
+        joined = {b for p in self.pieces for a, b in zip(p, p[1:]) if a.isalpha()}
+        stops = re.escape("".join(c for c in STOPS if c not in joined))
+        word = f"{BLANK}*[^\\W\\d_]+(?=[{stops}])|" if stops else ""
+        self.unit = re.compile(f"\n|{word}{BLANK}*[^{BLANK}\n]+|{BLANK}+")
         #: Every start of a piece; those that are no piece have the id -1.
         self.starts = {p[:k]: (-1, 0.0) for p in self.pieces for k in range(1, len(p))} | self.pieces
         self.unknown = min((s for _, s in self.pieces.values()), default=0.0) - UNKNOWN
@@ -58,7 +62,7 @@ class Vocabulary:
         table = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         self.spelling = np.frombuffer(b"".join(table), dtype=np.uint8)
         self.spelled_to = np.cumsum([len(b) for b in table])
-        self.units: dict[str, tuple[bytes, float, float]] = {}
+        self.answers = Answers(self)
         self.choices: dict[str, list[tuple[float, list[int]]]] = {}
 
 
@@ -79,19 +83,21 @@ def segmentations(unit: str, vocabulary: Vocabulary, n: int) -> list[tuple[float
     best = [0.0] + [-np.inf] * size
     edges: list[list[tuple[int, float, int]]] = [[] for _ in range(size + 1)]
     for start in range(size):
-        before, known = best[start], False
-        for end in range(start + 1, size + 1):
-            if (piece := starts(unit[start:end])) is None:
-                break
+        before, end = best[start], start + 1
+        piece = starts(unit[start])
+        if piece is None or piece[0] < 0:  # no piece of its own
+            edges[end].append((start, vocabulary.unknown, -1))
+            best[end] = max(best[end], before + vocabulary.unknown)
+        while piece is not None:
             number, score = piece
             if number >= 0:
-                known = known or end == start + 1
                 edges[end].append((start, score, number))
                 if before + score > best[end]:
                     best[end] = before + score
-        if not known:
-            edges[start + 1].append((start, vocabulary.unknown, -1))
-            best[start + 1] = max(best[start + 1], before + vocabulary.unknown)
+            if end == size:
+                break
+            end += 1
+            piece = starts(unit[start:end])
     found: list[tuple[float, list[int]]] = []
     order, heap = 0, [(-best[size], 0, size, 0.0, None)]
     while heap and len(found) < n:
@@ -109,15 +115,17 @@ def segmentations(unit: str, vocabulary: Vocabulary, n: int) -> list[tuple[float
     return found
 
 
-def solve(units: list[str], vocabulary: Vocabulary) -> list[tuple[bytes, float, float]]:
-    """For each unit the ids (as bytes of 32-bit numbers) and score of the best segmentation, and the next one's loss."""
-    kept = vocabulary.units
-    if len(kept) >= KEPT_UNITS:
-        kept.clear()
-    for unit in {u for u in units if u not in kept}:
-        best, *rest = segmentations(unit, vocabulary, 2)
-        kept[unit] = (array("i", best[1]).tobytes(), best[0], best[0] - rest[0][0] if rest else np.inf)
-    return list(map(kept.__getitem__, units))
+class Answers(dict):
+    """For each unit, solved when first asked for: the ids (as bytes of 32-bit numbers) and the score of the best
+    segmentation, and what the next one loses."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+
+    def __missing__(self, unit: str) -> tuple[bytes, float, float]:
+        best, *rest = segmentations(unit, self.vocabulary, 2)
+        answer = self[unit] = (array("i", best[1]).tobytes(), best[0], best[0] - rest[0][0] if rest else np.inf)
+        return answer
 
 
 def choices_of(unit: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, list[int]]]:
@@ -130,8 +138,8 @@ def choices_of(unit: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, l
     return kept[unit][:n]
 
 
-def units_of(text: str) -> list[str]:
-    return UNIT.findall(BLANK + text.replace(" ", BLANK)) if text else []
+def units_of(text: str, vocabulary: Vocabulary) -> list[str]:
+    return vocabulary.unit.findall(BLANK + text.replace(" ", BLANK)) if text else []
 
 
 def encode(text: str, vocabulary: Vocabulary, n: int = BEST) -> tuple[bytes, list[float], list[list[tuple[int, int]]]]:
@@ -139,10 +147,12 @@ def encode(text: str, vocabulary: Vocabulary, n: int = BEST) -> tuple[bytes, lis
 
     A difference is (unit, k): the unit takes its own k-th segmentation, from 0.
     """
-    units = units_of(text)
+    units = units_of(text, vocabulary)
     if not units:
         return b"", [], []
-    answers = solve(units, vocabulary)
+    if len(vocabulary.answers) >= KEPT_UNITS:
+        vocabulary.answers.clear()
+    answers = list(map(vocabulary.answers.__getitem__, units))
     top, losses = sum([a[1] for a in answers]), [a[2] for a in answers]
     # Only the n - 1 units that lose least can differ: each alone already gives one of the best n.
     plans: list[tuple[float, list[tuple[int, int]]]] = [(0.0, [])]
@@ -160,7 +170,7 @@ def encode(text: str, vocabulary: Vocabulary, n: int = BEST) -> tuple[bytes, lis
 def chosen_ids(text: str, plan: list[tuple[int, int]], vocabulary: Vocabulary) -> list[int]:
     """Ids of the segmentation of ``text`` in which the units of ``plan`` differ from the best."""
     changed = dict(plan)
-    return [i for at, unit in enumerate(units_of(text))
+    return [i for at, unit in enumerate(units_of(text, vocabulary))
             for i in segmentations(unit, vocabulary, changed.get(at, 0) + 1)[-1][1]]
 
 
