@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from precis.functions.shipping import ship_by_value
 from precis.operators.ordering import with_group_positions, with_positions
+from precis.session import work_dir
 
 ship_by_value(__name__)
 
@@ -94,6 +95,7 @@ def group_fold_map(rows: DataFrame, group: str, k: int = 4) -> DataFrame:
     size (distributed positions, so a size shared by most groups is still
     spread over many tasks).
     """
+    work_dir(rows.sparkSession)
     counts = (rows.where(F.col(group).isNotNull()).groupBy(group).agg(F.count("*").alias("n"))
               .checkpoint())
     runs = [(int(r["n"]), int(r["groups"])) for r in

@@ -9,7 +9,7 @@ from precis.functions.text import tokens
 from precis.operators import predictions as pr
 from precis.operators.joins import bounded
 from precis.plans.common import Inputs, with_current
-from precis.session import output_path
+from precis.session import run_path
 from precis.sources.sinks import write_csv, write_parquet
 
 
@@ -65,7 +65,7 @@ def submission_frame(inp: Inputs) -> DataFrame:
 def submission_write(spark: SparkSession, root: str) -> DataFrame:
     """Submission of every summary awaiting a score, written as CSV with a header."""
     out = submission_frame(Inputs(spark, root))
-    path = output_path(spark, "submission_csv")
+    path = run_path(spark, root, "submission_csv")
     write_csv(out, path)
     return spark.read.schema(out.schema).option("header", True).option("escape", '"').csv(path)
 
@@ -94,7 +94,7 @@ def stage_one_handoff(spark: SparkSession, root: str) -> DataFrame:
            .select("student_id", "prompt_id", "prompt_length",
                    F.size(tokens("text")).cast("long").alias("summary_length"),
                    F.col("content").alias("stage_1_content"), F.col("wording").alias("stage_1_wording")))
-    return write_parquet(out, output_path(spark, "stage_one_handoff"))
+    return write_parquet(out, run_path(spark, root, "stage_one_handoff"))
 
 
 STAGE_ONE_HANDOFF_SQL = with_current(PRED_SQL + r"""
@@ -108,7 +108,7 @@ FROM unscored u JOIN prompts p USING (prompt_id) LEFT JOIN blend b USING (studen
 def predictions_by_fold(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, distinct fold predictions written partitioned by fold."""
     clean = clean_preds(Inputs(spark, root))
-    stored = write_parquet(clean, output_path(spark, "fold_predictions_by_fold"), partition_by=["fold"])
+    stored = write_parquet(clean, run_path(spark, root, "fold_predictions_by_fold"), partition_by=["fold"])
     return stored.select("student_id", "model_id", "target", F.col("fold").cast("int").alias("fold"), "pred")
 
 

@@ -10,7 +10,7 @@ from precis.operators.catalog import prompt_grades
 from precis.operators.joins import bounded
 from precis.plans.catalog import FIRST_CATALOG_SQL
 from precis.plans.common import Inputs, with_current
-from precis.session import output_path
+from precis.session import run_path
 from precis.sources.sinks import write_parquet
 
 N_FOLDS = 4
@@ -24,7 +24,7 @@ def prompt_folds(inp: Inputs, k: int = N_FOLDS) -> DataFrame:
 def train_fold_split(spark: SparkSession, root: str) -> DataFrame:
     """Every scored summary with its prompt-grouped fold; written."""
     out = prompt_folds(Inputs(spark, root)).select("student_id", "prompt_id", "fold")
-    return write_parquet(out, output_path(spark, "train_folds"))
+    return write_parquet(out, run_path(spark, root, "train_folds"))
 
 
 # Greedy grouped split stated in DuckDB: a recursive walk over the groups in

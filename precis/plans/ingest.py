@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from precis.functions.text import code_points, has_text, strip_quotes_trim
 from precis.operators.summaries import quarantined_summaries
 from precis.plans.common import Inputs, with_current
-from precis.session import output_path
+from precis.session import run_path
 from precis.sources.sinks import write_parquet
 
 SUMMARY_COLUMNS = ["student_id", "prompt_id", "text", "content", "wording", "scored", "submitted_at"]
@@ -24,8 +24,8 @@ def summary_ingest(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     write_parquet(quarantined_summaries(inp.current, inp.prompts)
                   .select("student_id", "prompt_id", "text", "submitted_at", "reason"),
-                  output_path(spark, "summaries_quarantine"))
-    return write_parquet(inp.usable.select(*SUMMARY_COLUMNS), output_path(spark, "summaries_curated"))
+                  run_path(spark, root, "summaries_quarantine"))
+    return write_parquet(inp.usable.select(*SUMMARY_COLUMNS), run_path(spark, root, "summaries_curated"))
 
 
 SUMMARY_INGEST_SQL = with_current("""
@@ -49,7 +49,7 @@ def prompt_ingest(spark: SparkSession, root: str) -> DataFrame:
                    "prompt_question", "prompt_text",
                    (~F.coalesce(has_text("prompt_question"), F.lit(False))).alias("question_missing"),
                    code_points("prompt_text").alias("text_chars"))
-    return write_parquet(out, output_path(spark, "prompts_curated"))
+    return write_parquet(out, run_path(spark, root, "prompts_curated"))
 
 
 PROMPT_INGEST_SQL = r"""

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precis.functions.text import code_points, tokens
+from precis.functions.times import utc_day
 from precis.operators.cleaning import clean_columns
 from precis.operators.joins import bounded
 from precis.operators.spelling import extend_dictionary, unknown_words
 from precis.plans.common import Inputs, with_current
-from precis.session import output_path
+from precis.session import run_path
 from precis.sources.sinks import write_json_lines
 
 PROMPT_FIELDS = ["prompt_title", "prompt_question", "prompt_text"]
@@ -121,7 +122,7 @@ SELECT c.student_id, c.prompt_id, p.prompt_title, p.prompt_question, c.text FROM
 def ids_json(spark: SparkSession, root: str) -> DataFrame:
     """Identifier columns of the usable summaries, written as JSON lines and read back."""
     ids = Inputs(spark, root).usable.select("student_id", "prompt_id")
-    path = output_path(spark, "summary_ids_json")
+    path = run_path(spark, root, "summary_ids_json")
     write_json_lines(ids, path)
     return spark.read.schema(ids.schema).json(path)
 
@@ -133,7 +134,7 @@ def late_arrival_report(spark: SparkSession, root: str, late_hours: int = 24) ->
     """Per UTC ingestion day: rows, rows over a day late, largest and mean delay in seconds."""
     s = Inputs(spark, root).table("summaries").dropDuplicates()
     delay = (F.unix_micros("ingested_at") - F.unix_micros("submitted_at")) / 1e6
-    d = s.select(F.to_date("ingested_at").alias("ingest_day"), delay.alias("delay"))
+    d = s.select(utc_day("ingested_at").alias("ingest_day"), delay.alias("delay"))
     return d.groupBy("ingest_day").agg(
         F.count("*").alias("rows"), F.count(F.when(F.col("delay") > late_hours * 3600, 1)).alias("late_rows"),
         F.max("delay").alias("max_delay_seconds"), F.avg("delay").alias("mean_delay_seconds"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from precis.plans.common import Inputs
 from precis.session import output_path, source_tag
@@ -112,20 +111,16 @@ SELECT study_id, b.target, b.fold, b.trial_no, b.value, b.learning_rate, b.max_d
 def parsed_configs(checkpoints: DataFrame) -> DataFrame:
     """Checkpoints with valid_json, best_metric and best_epoch read from config_json.
 
-    A JSON object is recognised by ``from_json`` into a string map; numbers
-    are told from JSON strings by ``json_tuple`` keeping the raw text.
+    The text is parsed as the only element of a JSON array, which also rejects
+    text after the object.  A metric counts when it is a JSON number, an epoch
+    when it is an integer.
     """
-    as_map = F.from_json("config_json", T.MapType(T.StringType(), T.StringType()),
-                         {"mode": "PERMISSIVE"})
-    c = checkpoints.withColumn("_m", as_map)
-    raw = F.expr("json_tuple(config_json, 'best_metric', 'best_epoch')")
-    c = c.select("*", raw.alias("_bm", "_be"))
-    valid = F.col("_m").isNotNull() & F.trim(F.col("config_json")).startswith("{")
-    number = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-    integer = r"^-?(0|[1-9][0-9]*)$"
-    is_str = lambda k: F.col("config_json").rlike(r'"' + k + r'"\s*:\s*"')
-    metric = F.when(valid & F.col("_bm").rlike(number) & ~is_str("best_metric"), F.col("_bm").cast("double"))
-    epoch = F.when(valid & F.col("_be").rlike(integer) & ~is_str("best_epoch"), F.col("_be").try_cast("int"))
+    kind = lambda path: F.schema_of_variant(F.variant_get("_v", path, "variant"))
+    c = checkpoints.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), "config_json", F.lit("]"))))
+    valid = F.coalesce(kind("$[0]").startswith("OBJECT") & F.variant_get("_v", "$[1]", "variant").isNull(), F.lit(False))
+    metric = F.when(valid & kind("$[0].best_metric").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"),
+                    F.try_variant_get("_v", "$[0].best_metric", "double"))
+    epoch = F.when(valid & (kind("$[0].best_epoch") == "BIGINT"), F.try_variant_get("_v", "$[0].best_epoch", "int"))
     return c.select("checkpoint_path", "run_id", "model_id", "fold", valid.alias("valid_json"),
                     metric.alias("best_metric"), epoch.alias("best_epoch"))
 

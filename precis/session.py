@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -10,15 +11,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "precis",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Session with the settings the jobs are designed for.
 
     AQE re-plans joins from measured sizes and splits skewed partitions; the
     session time zone is UTC because every timestamp of the data is UTC.
-    Settings already present on a running session are not changed.
+    Settings already present on a running session are not changed.  Without
+    ``shuffle_partitions`` the cluster's own setting holds; adaptive execution
+    merges small partitions but cannot add any, so set it for the largest input.
     """
     builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,6 +32,8 @@ def build_session(master: str = "local[*]", app: str = "precis",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -64,6 +68,15 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), *parts])
 
 
+def run_path(spark: SparkSession, root: str, name: str) -> str:
+    """A new path for the table ``name`` derived from the folder ``root``.
+
+    Every call gives another path, so a later run, or a run on another
+    folder, never replaces files that an earlier result still reads.
+    """
+    return output_path(spark, name, source_tag(root), f"run={uuid.uuid4().hex}")
+
+
 def source_tag(root: str) -> str:
     """A folder-name-safe tag of an input folder, so outputs of different inputs stay apart."""
     return "src=" + "".join(c if c.isalnum() else "_" for c in root.strip("/"))

@@ -1,128 +1,72 @@
 """Streaming upsert of current summaries and daily per-prompt submission counts.
 
-Both jobs read the summary log as a file stream in arrival order, drop exact
-repeats with a watermark-bounded dedupe, keep their aggregates in the
-checkpointed state store, and emit updated keys each micro-batch.  The sink
-is a keyed *changelog*: ``foreachBatch`` overwrites the partition
-``batch_id=<id>`` with the keys the batch updated.  A batch replayed after a
-failure rewrites the same partition with the same rows, so nothing is
-applied twice; readers take the newest version of every key (merge on read),
-and :func:`compact` folds the changelog into one version per key.
+Both jobs read the summary log as a file stream.  ``foreachBatch`` stores the
+distinct rows of a micro-batch in the folder ``batch_id=<id>``; a batch that is
+replayed after a failure writes the same folder again, so no row is applied
+twice, and a restart goes on with the files not yet read.  The keyed results
+are merged from the stored rows: no row is ever too late to count, and copies
+that arrive in different batches still count once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from precis.functions.times import utc_day
 from precis.session import output_path, source_tag
 from precis.sources.tables import SCHEMAS
 
-ROW_COLUMNS = ["student_id", "prompt_id", "text", "content", "wording", "submitted_at", "ingested_at"]
+#: Matches the table as one file and as a folder of part files.  The brackets make it a pattern, which a
+#: file stream resolves itself; it takes a plain path for a folder.
+TABLE = "summaries.parque[t]"
 
 
-def summary_stream(spark: SparkSession, folder: str, file_glob: str = "summaries*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Summary files of ``folder`` as a stream, files taken in name order."""
-    reader = (spark.readStream.schema(SCHEMAS["summaries"]).option("pathGlobFilter", file_glob)
-              .option("latestFirst", False))
+def arrived_rows(spark: SparkSession, folder: str, target: str, checkpoint: str, files: str = TABLE,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the new ``files`` of ``folder`` into ``target``; return the distinct rows that ever arrived."""
+    reader = spark.readStream.schema(SCHEMAS["summaries"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.dropDuplicates().write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-def _changelog_sink(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-    return write
+    (reader.parquet(f"{folder.rstrip('/')}/{files}").writeStream.foreachBatch(store)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(SCHEMAS["summaries"]).parquet(target).drop("batch_id").dropDuplicates()
 
 
-def run_stream(df: DataFrame, target: str, checkpoint: str, output_mode: str = "update") -> StreamingQuery:
-    """Start ``df`` into the changelog at ``target``, processing what is available, then stop."""
-    return (df.writeStream.outputMode(output_mode).foreachBatch(_changelog_sink(target))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-
-
-def latest_versions(spark: SparkSession, target: str, key: list[str], columns: list[str]) -> DataFrame:
-    """Newest version of every key in a changelog (greatest batch_id)."""
-    log = spark.read.parquet(target)
-    newest = F.max(F.struct("batch_id", *columns)).alias("v")
-    return log.groupBy(*key).agg(newest).select(*key, *[F.col("v." + c).alias(c) for c in columns])
-
-
-def compact(spark: SparkSession, target: str, key: list[str], columns: list[str], dest: str) -> DataFrame:
-    """Write one version per key of a changelog to ``dest``."""
-    latest = latest_versions(spark, target, key, columns)
-    latest.write.mode("overwrite").parquet(dest)
-    return spark.read.parquet(dest)
-
-
-def latest_per_student(stream: DataFrame, copy_delay: str = "1 hour") -> DataFrame:
-    """Running aggregate per student: latest row and count of distinct rows.
-
-    Copies of a row share ingested_at, and the log arrives in ingested_at
-    order, so the dedupe state only has to live ``copy_delay`` past a row.
-    """
-    distinct = stream.withWatermark("ingested_at", copy_delay).dropDuplicates(ROW_COLUMNS)
+def latest_per_student(rows: DataFrame) -> DataFrame:
+    """Each student's latest row and the number of distinct rows."""
     latest = F.max(F.struct("submitted_at", "ingested_at", "text", "prompt_id", "content", "wording"))
-    return (distinct.groupBy("student_id")
-            .agg(latest.alias("r"), F.count("*").alias("revisions"))
+    return (rows.groupBy("student_id").agg(latest.alias("r"), F.count("*").alias("revisions"))
             .select("student_id", "r.prompt_id", "r.text", "r.content", "r.wording", "r.submitted_at", "revisions"))
 
 
-UPSERT_COLUMNS = ["prompt_id", "text", "content", "wording", "submitted_at", "revisions"]
-
-
-def upsert_summaries(spark: SparkSession, folder: str, target: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, file_glob: str = "summaries*.parquet") -> DataFrame:
-    """Stream new summary files of ``folder`` into the keyed table at ``target``; return the table."""
-    q = run_stream(latest_per_student(summary_stream(spark, folder, file_glob, max_files_per_trigger)),
-                   target, checkpoint)
-    q.awaitTermination()
-    return latest_versions(spark, target, ["student_id"], UPSERT_COLUMNS)
-
-
-def daily_counts(stream: DataFrame, late_hours: int = 24, lateness: str = "14 days") -> DataFrame:
-    """Running per (prompt, UTC day of submitted_at, student): rows and late rows.
-
-    A one-day tumbling window on submitted_at; the watermark lets state of
-    days older than ``lateness`` be dropped, a delay above the longest
-    arrival lag, so late rows still land in their own day.
-    """
-    distinct = stream.withWatermark("submitted_at", lateness).dropDuplicates(ROW_COLUMNS)
+def daily_counts(rows: DataFrame, late_hours: int = 24) -> DataFrame:
+    """Submissions, students and late rows per prompt and UTC day of submitted_at."""
     late = (F.unix_micros("ingested_at") - F.unix_micros("submitted_at")) > late_hours * 3600 * 1_000_000
-    return (distinct.where(F.col("prompt_id").isNotNull())
-            .groupBy("prompt_id", F.window("submitted_at", "1 day").alias("w"), "student_id")
-            .agg(F.count("*").alias("rows"), F.count(F.when(late, 1)).alias("late"))
-            .select("prompt_id", F.to_date(F.col("w.start")).alias("day"), "student_id", "rows", "late"))
-
-
-def daily_submissions(spark: SparkSession, folder: str, target: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, file_glob: str = "summaries*.parquet") -> DataFrame:
-    """Stream new summary files into the daily changelog; return per (prompt, day) counts."""
-    q = run_stream(daily_counts(summary_stream(spark, folder, file_glob, max_files_per_trigger)), target, checkpoint)
-    q.awaitTermination()
-    per_student = latest_versions(spark, target, ["prompt_id", "day", "student_id"], ["rows", "late"])
+    per_student = (rows.where(F.col("prompt_id").isNotNull())
+                   .groupBy("prompt_id", utc_day("submitted_at").alias("day"), "student_id")
+                   .agg(F.count("*").alias("rows"), F.count(F.when(late, 1)).alias("late")))
     return per_student.groupBy("prompt_id", "day").agg(
         F.sum("rows").alias("submissions"), F.count("*").alias("students"), F.sum("late").alias("late"))
 
 
+def stream_paths(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    """Folders of the stored rows and of the progress of one job on one input."""
+    return tuple(output_path(spark, "streams", name, source_tag(root), part) for part in ("rows", "progress"))
+
 
 def summary_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Keyed table of each student's latest submission, kept current by a restartable stream."""
-    tag = source_tag(root)
-    return upsert_summaries(spark, root, output_path(spark, "streams", "summary_upsert", tag, "table"),
-                            output_path(spark, "streams", "summary_upsert", tag, "checkpoint"),
-                            file_glob="summaries.parquet")
+    return latest_per_student(arrived_rows(spark, root, *stream_paths(spark, "summary_upsert", root)))
 
 
 def prompt_daily_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Submissions, students and late rows per prompt and UTC day, from the summary stream."""
-    tag = source_tag(root)
-    return daily_submissions(spark, root, output_path(spark, "streams", "daily", tag, "table"),
-                             output_path(spark, "streams", "daily", tag, "checkpoint"),
-                             file_glob="summaries.parquet")
+    return daily_counts(arrived_rows(spark, root, *stream_paths(spark, "daily", root)))
 
 
 SUMMARY_STREAM_UPSERT_SQL = """

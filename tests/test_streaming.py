@@ -32,8 +32,8 @@ def write_file(folder, name, rows):
 
 
 def read_table(spark, folder, target, checkpoint):
-    return {r["student_id"]: r for r in
-            st.upsert_summaries(spark, folder, target, checkpoint, file_glob="summaries*").collect()}
+    rows = st.arrived_rows(spark, folder, target, checkpoint, "summaries*")
+    return {r["student_id"]: r for r in st.latest_per_student(rows).collect()}
 
 
 def test_upsert_restarts_and_keeps_latest(spark):
@@ -57,3 +57,20 @@ def test_upsert_restarts_and_keeps_latest(spark):
     assert table["s1"]["text"] == "new text" and table["s1"]["revisions"] == 2
     assert table["s1"]["content"] == 3.0
     assert set(table) == {"s1", "s2"}
+
+
+def test_late_rows_count_in_any_order_and_from_a_folder(spark):
+    """A later file may hold older rows, and a row may arrive weeks after its day."""
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    src = os.path.join(base, "in", "summaries.parquet")
+    os.makedirs(src)
+    paths = [os.path.join(base, p) for p in ("rows", "progress")]
+    write_file(src, "part-1.parquet", [("s1", "p1", "a", 1.0, 1.0, ts(30), ts(30, 1))])
+    assert st.arrived_rows(spark, os.path.join(base, "in"), *paths).count() == 1
+    write_file(src, "part-0.parquet", [("s2", "p1", "b", 1.0, 1.0, ts(2), ts(30)),  # 28 days late, older than the first
+                                       ("s1", "p1", "a", 1.0, 1.0, ts(30), ts(30, 1)),  # copy in another batch
+                                       ("s3", "p1", "c", None, None, ts(2, 5), ts(2, 6))])
+    rows = st.arrived_rows(spark, os.path.join(base, "in"), *paths)
+    assert {r["student_id"]: r["revisions"] for r in st.latest_per_student(rows).collect()} == {"s1": 1, "s2": 1, "s3": 1}
+    days = {r["day"].isoformat(): (r["submissions"], r["students"], r["late"]) for r in st.daily_counts(rows).collect()}
+    assert days == {"2026-01-30": (1, 1, 0), "2026-01-02": (2, 2, 1)}
