@@ -141,7 +141,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, sli
         owned: dict[int, list[int]] = defaultdict(list)
         for at, (_, sequence) in enumerate(items):
             sequence = np.array(sequence, dtype=np.uint64)
-            for seed in set(shingle_hashes(sequence, np.array([0, len(sequence)]), MIN_MATCH)[0].tolist()):
+            for seed in set(shingle_hashes(sequence, np.array([0, len(sequence)]), min(MIN_MATCH, len(sequence)))[0].tolist()):
                 owned[seed].append(at)
         if items:
             seeds = np.array(sorted(owned), dtype=np.uint64)

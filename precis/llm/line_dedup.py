@@ -26,7 +26,7 @@ ship_by_value(__name__)
 
 PASSAGE_WORDS = 50
 #: One place between lines in so many is a boundary.
-SPACING = 3
+SPACING = 2
 
 
 def is_passage(line: str) -> bool:
