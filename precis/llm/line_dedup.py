@@ -2,8 +2,8 @@
 
 Texts are cut into chunks of lines.  A rolling hash over the hashes of the
 last two lines decides where a chunk ends, so the same lines are cut in the
-same places wherever they stand, and an inserted line shifts nothing after
-the next boundary.  A line of PASSAGE_WORDS or more is a passage by itself
+same places wherever they stand, and after an inserted line the cuts fall into
+step again within a few lines.  A line of PASSAGE_WORDS or more is a passage by itself
 and always a chunk of its own.  Chunks are grouped by their bytes over all
 documents; the document with the smallest id keeps a chunk, and so does its
 first place there, and every other place loses the lines.

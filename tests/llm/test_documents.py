@@ -88,7 +88,7 @@ def test_chunks_cover_all_lines_and_end_alike_after_an_insertion():
     assert [i for a, n in chunks for i in range(a, a + n)] == list(range(100))
     moved = line_dedup.chunk_lines(["inserted", *lines])
     ends, moved_ends = ({a + n - shift for a, n in c} for c, shift in ((chunks, 0), (moved, 1)))
-    assert len(ends ^ moved_ends) <= 2
+    assert all(end < 20 for end in ends ^ moved_ends)
 
 
 def test_tiles_are_greedy_and_find_reordered_passages(spark, documents):
