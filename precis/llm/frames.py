@@ -45,7 +45,7 @@ def ids_and_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``most_bytes`` of text, one row at least.
 
     Array code needs a multiple of the text's size, so this bounds a task's memory.

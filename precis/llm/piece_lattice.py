@@ -33,7 +33,7 @@ from precis.llm.frames import once_per_process, read_rows, slices
 ship_by_value(__name__)
 
 BEST = 3
-KEPT_UNITS = 400_000
+KEPT_UNITS = 250_000
 BLANK = "▁"
 STOPS = ",.;:!?"
 #: What a character without a piece costs beyond the worst piece.

@@ -41,7 +41,7 @@ def _blanks() -> np.ndarray:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of BASE and of its inverse, modulo 2**64."""
-    size = 1 << max(21, int(n).bit_length())
+    size = 1 << max(20, int(n).bit_length())
 
     def make():
         inverse = pow(BASE, -1, 1 << 64)
