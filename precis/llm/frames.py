@@ -16,6 +16,8 @@ from precis.session import work_dir
 
 ship_by_value(__name__)
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
@@ -40,9 +42,21 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``; its session now hands texts to Python in batches of 4 MB, not 64 MB.
+
+    Each task holds a batch several times over, on both sides.  A session
+    with a setting of its own keeps it.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_BYTES) == f"{64 << 20}b":
+        conf.set(BATCH_BYTES, "4m")
+    return docs
+
+
 def ids_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that operators compute on; null text reads as empty."""
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return in_small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:

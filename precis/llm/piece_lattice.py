@@ -15,6 +15,7 @@ A character without a piece is written as its UTF-8 bytes.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import os
 import re
@@ -28,12 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from precis.functions.shipping import ship_by_value
-from precis.llm.frames import once_per_process, read_rows, slices
+from precis.llm.frames import in_small_batches, once_per_process, read_rows, slices
 
 ship_by_value(__name__)
 
 BEST = 3
-KEPT_UNITS = 250_000
+#: Solved units that a worker keeps: so many of late, and as many from before.
+KEPT_UNITS = 75_000
 BLANK = "▁"
 STOPS = ",.;:!?"
 #: What a character without a piece costs beyond the worst piece.
@@ -121,8 +123,18 @@ class Answers(dict):
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
+        self.before: dict[str, tuple[bytes, float, float]] = {}
+
+    def forget_rare(self) -> None:
+        """Once KEPT_UNITS are full, drop those not asked for since the last time."""
+        if len(self) >= KEPT_UNITS:
+            self.before = dict(self)
+            self.clear()
 
     def __missing__(self, unit: str) -> tuple[bytes, float, float]:
+        if unit in self.before:
+            answer = self[unit] = self.before[unit]
+            return answer
         best, *rest = segmentations(unit, self.vocabulary, 2)
         answer = self[unit] = (array("i", best[1]).tobytes(), best[0], best[0] - rest[0][0] if rest else np.inf)
         return answer
@@ -131,7 +143,7 @@ class Answers(dict):
 def choices_of(unit: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, list[int]]]:
     """The best ``n`` segmentations; units that lose little are asked for again and again."""
     kept = vocabulary.choices
-    if len(kept) >= KEPT_UNITS // 10:
+    if len(kept) >= KEPT_UNITS // 5:
         kept.clear()
     if len(kept.get(unit, ())) < n:
         kept[unit] = segmentations(unit, vocabulary, n)
@@ -150,8 +162,7 @@ def encode(text: str, vocabulary: Vocabulary, n: int = BEST) -> tuple[bytes, lis
     units = units_of(text, vocabulary)
     if not units:
         return b"", [], []
-    if len(vocabulary.answers) >= KEPT_UNITS:
-        vocabulary.answers.clear()
+    vocabulary.answers.forget_rare()
     answers = list(map(vocabulary.answers.__getitem__, units))
     top, losses = sum([a[1] for a in answers]), [a[2] for a in answers]
     # Only the n - 1 units that lose least can differ: each alone already gives one of the best n.
@@ -191,15 +202,19 @@ def encode_rows(shared, key: int, n: int):
     """Task code: (row columns..., text) to ids, scores and whether the ids decode to the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = once_per_process(("pieces", key), lambda: Vocabulary(*shared.value))
-        for batch in slices(batches, "text"):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            rows = [encode(t, vocabulary, n) for t in texts]
-            numbers = [np.frombuffer(ids, dtype=np.int32) for ids, _, _ in rows]
-            ends = np.cumsum([0, *map(len, numbers)], dtype=np.int32)
-            same = [decode(ids, vocabulary) == text.replace(BLANK, " ") for ids, text in zip(numbers, texts)]
-            yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(numbers))),
-                                   pa.array(np.diff(ends)), pa.array([s for _, s, _ in rows], pa.list_(pa.float64())),
-                                   pa.array(same)], ["doc_id", "ids", "n_tokens", "best_scores", "round_trip"])
+        gc.disable()  # encoding makes no cycles, but many small objects to look through
+        try:
+            for batch in slices(batches, "text"):
+                texts = [t or "" for t in batch.column("text").to_pylist()]
+                rows = [encode(t, vocabulary, n) for t in texts]
+                numbers = [np.frombuffer(ids, dtype=np.int32) for ids, _, _ in rows]
+                ends = np.cumsum([0, *map(len, numbers)], dtype=np.int32)
+                same = [decode(ids, vocabulary) == text.replace(BLANK, " ") for ids, text in zip(numbers, texts)]
+                yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(numbers))),
+                                       pa.array(np.diff(ends)), pa.array([s for _, s, _ in rows], pa.list_(pa.float64())),
+                                       pa.array(same)], ["doc_id", "ids", "n_tokens", "best_scores", "round_trip"])
+        finally:
+            gc.enable()
     return run
 
 
@@ -215,7 +230,7 @@ def encoded(docs: DataFrame, model: str, n: int = BEST) -> DataFrame:
     vocabulary = read_vocabulary(model)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.pieces, vocabulary.byte_ids))
     key = crc32("\n".join(vocabulary.pieces).encode())
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(
         encode_rows(shared, key, n), "doc_id long, ids array<int>, n_tokens int, best_scores array<double>, round_trip boolean")
 
 
