@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precis.functions.text import code_points, has_text, strip_quotes_trim
+from precis.operators.joins import bounded
 from precis.operators.summaries import quarantined_summaries
 from precis.plans.common import Inputs, with_current
 from precis.session import run_path
 from precis.sources.sinks import write_parquet
+from precis.sources.tables import read_csv_table
 
 SUMMARY_COLUMNS = ["student_id", "prompt_id", "text", "content", "wording", "scored", "submitted_at"]
 
@@ -67,3 +69,27 @@ SELECT student_id, prompt_id, text, submitted_at,
 FROM cur
 WHERE text IS NULL OR NOT regexp_matches(text, '\S') OR prompt_id IS NULL
    OR prompt_id NOT IN (SELECT prompt_id FROM prompts WHERE prompt_id IS NOT NULL)""")
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered summary with its prompt's title and question, from the CSV files in ``folder``.
+
+    Reads summaries_train, summaries_test, prompts_train, prompts_test and
+    sample_submission (each ``.csv``) with explicit types, and writes typed
+    tables of the summaries, the prompts and the submission template.  Empty
+    fields are NULL.  A prompt named in both files counts once, and summaries
+    without a known prompt stay.
+    """
+    def read(name: str, schema: str | None = None) -> DataFrame:
+        return read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", schema or name)
+
+    summaries = write_parquet(read("summaries_train").withColumn("split", F.lit("train")).unionByName(
+        read("summaries_test").withColumn("split", F.lit("test")), allowMissingColumns=True), run_path(spark, folder, "delivered_summaries"))
+    both = read("prompts_train", "prompts").unionByName(read("prompts_test", "prompts"))
+    rest = [c for c in both.columns if c != "prompt_id"]
+    prompts = write_parquet(both.groupBy("prompt_id").agg(F.max(F.struct(*rest)).alias("p")).select("prompt_id", "p.*"),
+                            run_path(spark, folder, "delivered_prompts"))
+    write_parquet(read("sample_submission"), run_path(spark, folder, "submission_template"))
+    names = bounded(prompts.select("prompt_id", "prompt_title", "prompt_question"))
+    return summaries.join(names, "prompt_id", "left").select(
+        "split", "student_id", "prompt_id", "text", "content", "wording", "prompt_title", "prompt_question")

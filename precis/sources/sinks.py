@@ -16,9 +16,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row; quotes and embedded newlines survive a re-read."""
+    """CSV with a header row; quotes, outer blanks and embedded newlines survive a re-read."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"')
-       .option("escape", '"').csv(path))
+       .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

@@ -28,6 +28,8 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("notes", S)),
     "fold_predictions": _schema(("student_id", S), ("model_id", I), ("target", S), ("fold", I),
                                 ("pred", D)),
+    "epoch_predictions": _schema(("student_id", S), ("model_id", I), ("fold", I), ("epoch", I),
+                                 ("target", S), ("pred", D)),
     "run_metrics": _schema(("run_id", S), ("model_id", I), ("fold", I), ("epoch", I),
                            ("train_loss", D), ("valid_loss", D), ("content_rmse", D),
                            ("wording_rmse", D), ("logged_at", TS)),
@@ -43,6 +45,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "word_freq": _schema(("word", S), ("freq", L)),
     "gazetteer": _schema(("phrase", S), ("label", S)),
     "ensemble_weights": _schema(("model_id", I), ("target", S), ("weight", D)),
+    # the CSV files in which summaries are delivered
+    "summaries_train": _schema(("student_id", S), ("prompt_id", S), ("text", S), ("content", D), ("wording", D)),
+    "summaries_test": _schema(("student_id", S), ("prompt_id", S), ("text", S)),
+    "sample_submission": _schema(("student_id", S), ("content", D), ("wording", D)),
 }
 
 
@@ -63,6 +69,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     than split, which keeps every record intact.  Empty fields, quoted or
     not, read as NULL, as CSV readers of data frames commonly do; text that
     must stay distinct from NULL belongs in Parquet.
+    Line breaks inside fields stay as they are where records end in LF; in
+    files whose records end in CR LF, Spark's parser reads them as LF.
     """
     return (spark.read.schema(SCHEMAS[name]).option("header", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"').option("mode", "FAILFAST").csv(path))

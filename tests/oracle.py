@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["summaries", "prompts", "text_catalog", "fold_predictions", "run_metrics", "checkpoints",
+TABLES = ["summaries", "prompts", "text_catalog", "fold_predictions", "epoch_predictions", "run_metrics", "checkpoints",
           "search_trials", "token_states", "stop_words", "word_freq", "gazetteer", "ensemble_weights"]
 
 
