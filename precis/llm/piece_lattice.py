@@ -56,8 +56,14 @@ class Vocabulary:
         stops = re.escape("".join(c for c in STOPS if c not in joined))
         word = f"{BLANK}*[^\\W\\d_]+(?=[{stops}])|" if stops else ""
         self.unit = re.compile(f"\n|{word}{BLANK}*[^{BLANK}\n]+|{BLANK}+")
-        #: Every start of a piece; those that are no piece have the id -1.
-        self.starts = {p[:k]: (-1, 0.0) for p in self.pieces for k in range(1, len(p))} | self.pieces
+        #: For each first character: the id and score of the piece that ends there (id -1: none), and what can follow.
+        self.starts: dict[str, list] = {}
+        for piece, (i, score) in self.pieces.items():
+            follow = self.starts
+            for c in piece[:-1]:
+                node = follow.setdefault(c, [-1, 0.0, None])
+                follow = node[2] = node[2] or {}
+            follow.setdefault(piece[-1], [-1, 0.0, None])[:2] = i, score
         self.unknown = min((s for _, s in self.pieces.values()), default=0.0) - UNKNOWN
         spelled = {i: p.replace(BLANK, " ").encode() for p, (i, _) in self.pieces.items()}
         spelled |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
@@ -91,15 +97,15 @@ def segmentations(unit: str, vocabulary: Vocabulary, n: int) -> list[tuple[float
             edges[end].append((start, vocabulary.unknown, -1))
             best[end] = max(best[end], before + vocabulary.unknown)
         while piece is not None:
-            number, score = piece
+            number, score, follow = piece
             if number >= 0:
                 edges[end].append((start, score, number))
                 if before + score > best[end]:
                     best[end] = before + score
-            if end == size:
+            if follow is None or end == size:
                 break
+            piece = follow.get(unit[end])
             end += 1
-            piece = starts(unit[start:end])
     found: list[tuple[float, list[int]]] = []
     order, heap = 0, [(-best[size], 0, size, 0.0, None)]
     while heap and len(found) < n:
