@@ -7,11 +7,19 @@ step again within a few lines.  A line of PASSAGE_WORDS or more is a passage by
 and always a chunk of its own.  Chunks are grouped by their bytes over all
 documents; the document with the smallest id keeps a chunk, and so does its
 first place there, and every other place loses the lines.
+
+Lines of a passage that share a chunk with lines around it would stay, so
+runs of lines are matched as well: from each line on, and up to each line, the
+shortest run of PASSAGE_WORDS.  Whatever stands around a repeated passage, the
+runs inside it repeat too, and together they cover all its lines.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -27,14 +35,37 @@ ship_by_value(__name__)
 PASSAGE_WORDS = 50
 #: One place between lines in so many is a boundary.
 SPACING = 2
+#: Runs of lines are hashed by a polynomial over the hashes of their lines.
+MODULUS = (1 << 127) - 1
+FACTOR = 0x9E3779B97F4A7C15F39CC0605CEDC835
+
+
+def is_passage(line: bytes) -> bool:
+    """Whether a line has PASSAGE_WORDS words."""
+    return len(line.split()) >= PASSAGE_WORDS
+
+
+def shortest_runs(n_words: list[int]) -> list[tuple[int, int]]:
+    """Runs of two lines or more as (first line, line after the last), in order.
+
+    They have PASSAGE_WORDS words, and fewer without their first or without their last line.
+    """
+    total = [0, *accumulate(n_words)]
+    found = {(start, bisect_left(total, before + PASSAGE_WORDS)) for start, before in enumerate(total)}
+    found |= {(bisect_right(total, upto - PASSAGE_WORDS) - 1, end) for end, upto in enumerate(total)}
+    return sorted((start, end) for start, end in found if start >= 0 and start + 1 < end < len(total))
 
 
-def is_passage(line: str) -> bool:
-    """Whether a line has PASSAGE_WORDS words, counted by the blanks between them."""
-    return line.count(" ") >= PASSAGE_WORDS - 1
+def run_hashes(lines: list[bytes], runs: list[tuple[int, int]]) -> list[bytes]:
+    """A 128-bit hash of the lines of each run."""
+    upto, powers = [0], [1]
+    for line in lines:
+        upto.append((upto[-1] * FACTOR + int.from_bytes(blake2b(line, digest_size=16).digest())) % MODULUS)
+        powers.append(powers[-1] * FACTOR % MODULUS)
+    return [((upto[end] - upto[start] * powers[end - start]) % MODULUS).to_bytes(16) for start, end in runs]
 
 
-def chunk_lines(lines: list[str]) -> list[tuple[int, int]]:
+def chunk_lines(lines: list[bytes]) -> list[tuple[int, int]]:
     """Chunks as (first line, number of lines), in order and without gaps.
 
     A chunk has two lines or more unless it is a long line or has no short
@@ -60,26 +91,41 @@ def chunk_lines(lines: list[str]) -> list[tuple[int, int]]:
 
 
 def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text_key, text) to its chunks; those that can be removed come with their text."""
+    """(doc_id, text_key, text) to what can be removed: chunks with their text, and runs of lines with their hash.
+
+    ``again`` marks those that stand further up in the same text, without a line in common.
+    """
     for batch in slices(batches, "text"):
         rows = []
         for doc, key, text in zip(*(c.to_pylist() for c in batch.columns)):
-            lines, seen = text.split("\n"), set()
-            for first, n in chunk_lines(lines):
-                if n == 1 and not is_passage(lines[first]):
-                    continue
-                body = "\n".join(lines[first:first + n])
-                if not body or body.isspace():
-                    continue
-                rows.append((doc, key, first, n, xxhash.xxh3_64_intdigest(body) - (1 << 63), body, body in seen))
-                seen.add(body)
+            lines, ends = text.encode().split(b"\n"), {}
+            bodies = [(first, n, b"\n".join(lines[first:first + n])) for first, n in chunk_lines(lines)
+                      if n > 1 or is_passage(lines[first])]
+            runs = shortest_runs([len(line.split()) for line in lines])
+            bodies += [(start, end - start, body) for (start, end), body in zip(runs, run_hashes(lines, runs) if runs else [])]
+            for first, n, body in bodies:
+                if body and not body.isspace():
+                    rows.append((doc, key, first, n, xxhash.xxh3_64_intdigest(body) - (1 << 63), body,
+                                 ends.setdefault(body, first + n) <= first))
         if rows:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), CHUNK_TYPES)],
                                   ["doc_id", "text_key", "first_line", "n_lines", "chunk", "body", "again"])
 
 
-CHUNK_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string(), pa.bool_()]
-CHUNKS = "doc_id long, text_key long, first_line int, n_lines int, chunk long, body string, again boolean"
+CHUNK_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.bool_()]
+CHUNKS = "doc_id long, text_key long, first_line int, n_lines int, chunk long, body binary, again boolean"
+
+
+def covered_lines(spans: pd.Series) -> pd.Series:
+    """Line numbers, each once, of spans written as first line * 2**32 + number of lines."""
+    out = []
+    for row in spans:
+        lines, upto = [], 0
+        for first, n in sorted(divmod(span, 1 << 32) for span in row.tolist()):
+            lines += range(max(first, upto), first + n)
+            upto = max(upto, first + n)
+        out.append(lines)
+    return pd.Series(out, dtype=object)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -91,9 +137,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
               .groupBy("chunk").agg(F.min("owner").alias("owner"), F.sum("n").alias("n"), F.count("*").alias("texts"))
               .where("texts = 1 and n > 1"))
     gone = chunks.drop("body").join(owners, "chunk").where("again or doc_id <> owner")
-    return (gone.groupBy("doc_id", "text_key")
-            .agg(F.array_distinct(F.flatten(F.collect_list(
-                F.expr("sequence(first_line, first_line + n_lines - 1)")))).alias("gone")))
+    spans = (gone.groupBy("doc_id", "text_key")
+             .agg(F.collect_set(F.expr("shiftleft(bigint(first_line), 32) + n_lines")).alias("spans")))
+    return spans.select("doc_id", "text_key", F.pandas_udf(covered_lines, "array<int>")("spans").alias("gone"))
 
 
 def without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:

@@ -82,6 +82,21 @@ def test_repeated_passages_stay_once(documents):
     assert line_dedup.without_repeated_lines(documents(texts)).columns == documents(texts).columns
 
 
+@pytest.mark.parametrize("sizes", [(30, 30), (20, 20, 20), (15, 0, 15, 15, 15)])
+def test_passages_of_few_lines_go_whatever_stands_around_them(documents, sizes):
+    passages = [[" ".join(prose(1000 * k + j, n)) for j, n in enumerate(sizes)] for k in range(1, 9)]
+    texts = ["\n".join([f"before {k} {i}", *passage, f"after {k} {i}"]) for i in range(2) for k, passage in enumerate(passages)]
+    got = {r["doc_id"]: (r["text"], r["n"]) for r in line_dedup.without_repeated_lines(documents(texts), "n").collect()}
+    assert got == {i: (t, 0) if i < 8 else (f"before {i - 8} 1\nafter {i - 8} 1", len(sizes)) for i, t in enumerate(texts)}
+
+
+def test_words_between_tabs_count_and_a_first_place_stays_whole(documents):
+    line, verse = "\t".join(prose(60, 60)), " ".join(prose(61, 20))
+    texts = [line, f"own\n{line}", "\n".join(["own", verse, "and", verse, "and", verse, "and", verse, "and", verse, "and", verse])]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(documents(texts)).collect()}
+    assert got[0] == line and got[1] == "own" and got[2].startswith("own\n" + verse)
+
+
 def test_chunks_cover_all_lines_and_end_alike_after_an_insertion():
     lines = [" ".join(prose(k, 6)) for k in range(100)]
     chunks = line_dedup.chunk_lines(lines)
