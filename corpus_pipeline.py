@@ -7,7 +7,8 @@ columns of ``documents``.
 1. Rules reject junk documents, and hosts that hold little else.
 2. Passages that earlier documents already hold are cut out; a document that
    loses all its lines that way goes.
-3. One document of each group of near-duplicates stays.
+3. One document of each group of near-duplicates stays; texts count as such from
+   SIMILAR_PERCENT common five-word shingles on.
 4. Documents that hold benchmark items go.
 5. What is left is encoded into pieces.
 """
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from precis.llm import benchmark_overlap, line_dedup, near_duplicates, piece_lattice, quality_rules
 from precis.llm.frames import free_name, read_rows, stored
 
+SIMILAR_PERCENT = 80
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return quality_rules.passing_documents(docs)
@@ -33,7 +36,7 @@ def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, SIMILAR_PERCENT)
 
 
 def unseen_by_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

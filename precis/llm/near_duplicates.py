@@ -8,24 +8,26 @@ group, and the document with the smallest id stands for it.
 1. Every set gets a signature of COORDINATES minimum values.  Documents with
    one and the same set become one representative at once, so copies of a
    text cost one row from here on.
-2. Representatives are posted under each (coordinate, value) pair of a prefix
-   of POSTED coordinates.  Lists of one member end here.
+2. Representatives are posted under each (coordinate, value) pair of the first
+   few coordinates.  Lists of one member end here.
 3. Inside a list, equal coordinates are counted between members.  A pair that
    already met in the list of an earlier coordinate is skipped, and pairs
-   with fewer than MATCHES equal coordinates are dropped.
+   with too few equal coordinates are dropped.
 4. Members with a remaining pair are compared on their full sets.  Each list
    yields at most one link per member, a spanning forest of its links.
 5. The links are joined into groups by repeated minimum steps, all in Spark.
 
 A long list is cut into blocks, and each pair of blocks is a task's unit of
-its own, so no list has to fit into one task.  For a pair that is just similar
-enough (0.85), the chance to share no posted coordinate is 0.15**6 = 1e-5, and
-the chance to have fewer than MATCHES equal coordinates is below 1e-5.
+its own, so no list has to fit into one task.  How many coordinates are posted,
+and how many have to be equal, follows from ``percent``: a pair that is just
+similar enough shares no posted coordinate with a chance of UNPOSTED at most,
+and has too few equal ones with a chance of UNMATCHED at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +41,36 @@ from precis.llm.words import mixed, shingle_sets
 ship_by_value(__name__)
 
 COORDINATES = 128
-POSTED = 6
-MATCHES = 88
+UNPOSTED = 1.2e-5
+UNMATCHED = 1.1e-6
 PERCENT = 85
 #: A unit of comparison holds about twice as many members, or shingles, at most.
 BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 1_500_000
 
 
-def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def posted_coordinates(percent: int) -> int:
+    """How many coordinates to post, so that similar pairs meet in a list."""
+    return next((n for n in range(1, COORDINATES) if (1 - percent / 100) ** n <= UNPOSTED), COORDINATES)
+
+
+def least_matches(percent: int) -> int:
+    """How many coordinates of similar pairs are equal at least."""
+    same, fewer = percent / 100, 0.0
+    for n in range(COORDINATES):
+        fewer += comb(COORDINATES, n) * same ** n * (1 - same) ** (COORDINATES - n)
+        if fewer > UNMATCHED:
+            return n
+    return COORDINATES
+
+
+def signatures(n_posted: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from signed_rows(batches, n_posted)
+    return run
+
+
+def signed_rows(batches: Iterator[pa.RecordBatch], n_posted: int) -> Iterator[pa.RecordBatch]:
     """(doc_id, text) to set size, two hashes of the whole set, the posted minima and a byte of each minimum."""
     factors = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in slices(batches, "text"):
@@ -61,11 +84,11 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 minima[full, k] = np.minimum.reduceat(values * factor, at)
             for k in range(2):
                 sums[k, full] = np.add.reduceat(mixed(values + factors[k]), at)
-        posted = mixed(minima[:, :POSTED] + np.arange(POSTED, dtype=np.uint64)).astype(np.int64)
+        posted = mixed(minima[:, :n_posted] + np.arange(n_posted, dtype=np.uint64)).astype(np.int64)
         sketch = mixed(minima).astype(np.uint8)
         yield pa.record_batch([
             batch.column("doc_id"), pa.array(np.diff(starts)), *(pa.array(s.astype(np.int64)) for s in sums),
-            pa.ListArray.from_arrays(pa.array(np.arange(0, posted.size + 1, POSTED, dtype=np.int32)), pa.array(posted.ravel())),
+            pa.ListArray.from_arrays(pa.array(np.arange(0, posted.size + 1, n_posted, dtype=np.int32)), pa.array(posted.ravel())),
             pa.array([row.tobytes() for row in sketch], pa.binary()),
         ], ["doc_id", "n_shingles", "set_a", "set_b", "posted", "sketch"])
 
@@ -78,15 +101,15 @@ def comparable(unit: pa.Table) -> np.ndarray:
     return np.zeros(0) if unit["low"][0].as_py() == unit["high"][0].as_py() else unit["block"].to_numpy()
 
 
-def partners(unit: pa.Table) -> np.ndarray:
+def partners(unit: pa.Table, matches: int) -> np.ndarray:
     """Which members of a list have a partner with enough equal coordinates that they did not meet before."""
     n = unit.num_rows
     sketch = np.frombuffer(b"".join(unit["sketch"].to_pylist()), dtype=np.uint8).reshape(n, COORDINATES)
-    posted = np.array(unit["posted"].to_pylist(), dtype=np.int64).reshape(n, POSTED)[:, :unit["coordinate"][0].as_py()]
+    posted = np.array(unit["posted"].to_pylist(), dtype=np.int64).reshape(n, -1)[:, :unit["coordinate"][0].as_py()]
     blocks = comparable(unit)
     found = np.zeros(n, dtype=bool)
     for i in range(n - 1):
-        fits = (sketch[i + 1:] == sketch[i]).sum(axis=1) >= MATCHES
+        fits = (sketch[i + 1:] == sketch[i]).sum(axis=1) >= matches
         if len(blocks):
             fits &= blocks[i + 1:] != blocks[i]
         if posted.shape[1] and fits.any():
@@ -97,11 +120,13 @@ def partners(unit: pa.Table) -> np.ndarray:
     return found
 
 
-def members_with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for unit in runs(batches, ["list", "low", "high"]):
-        if unit.num_rows > 1 and (found := partners(unit)).any():
-            kept = unit.select(["list", "low", "high", "block", "doc_id"]).filter(pa.array(found))
-            yield from kept.combine_chunks().to_batches()
+def members_with_partners(matches: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in runs(batches, ["list", "low", "high"]):
+            if unit.num_rows > 1 and (found := partners(unit, matches)).any():
+                kept = unit.select(["list", "low", "high", "block", "doc_id"]).filter(pa.array(found))
+                yield from kept.combine_chunks().to_batches()
+    return run
 
 
 def links_of(unit: pa.Table, percent: int) -> list[tuple[int, int]]:
@@ -179,7 +204,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     doc_id is kept and has no component_id.  Other columns are not read.
     """
     docs = ids_and_text(docs)
-    signed = stored(docs.mapInArrow(signatures, SIGNATURE), "signatures")
+    signed = stored(docs.mapInArrow(signatures(posted_coordinates(percent)), SIGNATURE), "signatures")
     sets = ["set_a", "set_b", "n_shingles"]
     same = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*sets)
             .agg(F.min("doc_id").alias("first_id")))
@@ -197,7 +222,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     unit = ["list", "low", "high"]
     paired = (units.join(first.select("doc_id", "posted", "sketch"), "doc_id")
               .repartition(*unit).sortWithinPartitions(*unit)
-              .mapInArrow(members_with_partners, "list long, low int, high int, block int, doc_id long"))
+              .mapInArrow(members_with_partners(least_matches(percent)), "list long, low int, high int, block int, doc_id long"))
     links = (stored(paired, "pairs").join(docs, "doc_id")
              .repartition(*unit).sortWithinPartitions(*unit)
              .mapInArrow(confirmed_links(percent), "a long, b long"))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from precis.llm import (benchmark_overlap, line_dedup, near_duplicates, piece_lattice, quality_model, quality_rules,
                         secret_scan, shard_table, token_counts)
 from precis.llm.words import shingle_sets, word_hashes
@@ -63,6 +64,18 @@ def test_near_duplicates_match_brute_force(spark, documents):
     assert near_duplicates.near_duplicates(documents(texts).limit(0)).count() == 0
 
 
+def test_pipeline_keeps_one_of_texts_that_share_four_fifths(spark, documents):
+    texts = []
+    for k in range(40):
+        words = prose(3000 + k, 104)
+        texts += [" ".join(words), " ".join([*words[:50], "changed", *words[51:70], "too", *words[71:]])]  # 90 of 110 shingles
+    assert {r["doc_id"] for r in corpus_pipeline.one_of_each(spark, documents(texts), "").collect()} == set(range(0, 80, 2))
+
+
+def test_chance_of_a_miss_does_not_depend_on_the_percentage():
+    assert [(near_duplicates.posted_coordinates(p), near_duplicates.least_matches(p)) for p in (85, 80)] == [(6, 88), (8, 79)]
+
+
 def test_long_lists_are_compared_in_blocks(spark, documents, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 4)
     base = prose(2, 200)
