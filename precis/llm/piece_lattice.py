@@ -165,9 +165,13 @@ def encode(text: str, vocabulary: Vocabulary, n: int = BEST) -> tuple[bytes, lis
 
     A difference is (unit, k): the unit takes its own k-th segmentation, from 0.
     """
-    units = units_of(text, vocabulary)
+    return encode_units(units_of(text, vocabulary), vocabulary, n)[:3]
+
+
+def encode_units(units: list[str], vocabulary: Vocabulary, n: int) -> tuple[bytes, list[float], list[list[tuple[int, int]]], list[bytes]]:
+    """As :func:`encode`, and the ids of each unit."""
     if not units:
-        return b"", [], []
+        return b"", [], [], []
     vocabulary.answers.forget_rare()
     answers = list(map(vocabulary.answers.__getitem__, units))
     top, losses = sum([a[1] for a in answers]), [a[2] for a in answers]
@@ -181,7 +185,28 @@ def encode(text: str, vocabulary: Vocabulary, n: int = BEST) -> tuple[bytes, lis
         choices = choices_of(units[at], vocabulary, n)
         plans = heapq.nsmallest(n, ((loss + choices[0][0] - score, [*plan, (at, k)] if k else plan)
                                     for loss, plan in plans for k, (score, _) in enumerate(choices)))
-    return b"".join([a[0] for a in answers]), [top - loss for loss, _ in plans], [sorted(plan) for _, plan in plans]
+    parts = [a[0] for a in answers]
+    return b"".join(parts), [top - loss for loss, _ in plans], [sorted(plan) for _, plan in plans], parts
+
+
+def encode_with_changes(text: str, vocabulary: Vocabulary, n: int) -> tuple[bytes, list[float], list[list[tuple[int, int, list[int]]]]]:
+    """Ids of the best segmentation, the scores of the best ``n``, and what each but the first changes in the ids.
+
+    A change is (start, length, ids): so many ids from ``start`` on give way to others.
+    """
+    units = units_of(text, vocabulary)
+    ids, scores, plans, parts = encode_units(units, vocabulary, n)
+    starts = {at: sum(map(len, parts[:at])) // 4 for at in {at for plan in plans for at, _ in plan}}
+    return ids, scores, [[(starts[at], len(parts[at]) // 4, choices_of(units[at], vocabulary, n)[k][1]) for at, k in plan]
+                         for plan in plans[1:]]
+
+
+def changed_ids(ids: list[int], changes: list[tuple[int, int, list[int]]]) -> list[int]:
+    """``ids`` after the changes of one of the ``alternatives``."""
+    out = list(ids)
+    for start, length, new in sorted(changes, reverse=True):
+        out[start:start + length] = new
+    return out
 
 
 def chosen_ids(text: str, plan: list[tuple[int, int]], vocabulary: Vocabulary) -> list[int]:
@@ -204,32 +229,40 @@ def decode(ids: list[int] | np.ndarray, vocabulary: Vocabulary) -> str:
     return spelled(np.asarray(ids, dtype=np.int64), vocabulary)[0].decode(errors="replace").removeprefix(" ")
 
 
+ALTERNATIVES = pa.list_(pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})))
+PIECES = ("doc_id long, ids array<int>, n_tokens int, best_scores array<double>, "
+          "alternatives array<array<struct<start: int, length: int, ids: array<int>>>>, round_trip boolean")
+
+
 def encode_rows(shared, key: int, n: int):
-    """Task code: (row columns..., text) to ids, scores and whether the ids decode to the text."""
+    """Task code: (row columns..., text) to ids, scores, alternatives and whether the ids decode to the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = once_per_process(("pieces", key), lambda: Vocabulary(*shared.value))
         gc.disable()  # encoding makes no cycles, but many small objects to look through
         try:
             for batch in slices(batches, "text"):
                 texts = [t or "" for t in batch.column("text").to_pylist()]
-                rows = [encode(t, vocabulary, n) for t in texts]
+                rows = [encode_with_changes(t, vocabulary, n) for t in texts]
                 numbers = [np.frombuffer(ids, dtype=np.int32) for ids, _, _ in rows]
                 ends = np.cumsum([0, *map(len, numbers)], dtype=np.int32)
                 same = [decode(ids, vocabulary) == text.replace(BLANK, " ") for ids, text in zip(numbers, texts)]
                 yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(numbers))),
                                        pa.array(np.diff(ends)), pa.array([s for _, s, _ in rows], pa.list_(pa.float64())),
-                                       pa.array(same)], ["doc_id", "ids", "n_tokens", "best_scores", "round_trip"])
+                                       pa.array([a for _, _, a in rows], ALTERNATIVES), pa.array(same)],
+                                      ["doc_id", "ids", "n_tokens", "best_scores", "alternatives", "round_trip"])
         finally:
             gc.enable()
     return run
 
 
 def encoded(docs: DataFrame, model: str, n: int = BEST) -> DataFrame:
-    """doc_id, ids, n_tokens, best_scores and round_trip for each row of ``docs`` (doc_id, text).
+    """doc_id, ids, n_tokens, best_scores, alternatives and round_trip for each row of ``docs`` (doc_id, text).
 
     ``model`` is the path of the model file, read once on the driver.
     ``best_scores`` has the scores of the best ``n`` segmentations, or of all
-    if there are fewer.  ``round_trip`` tells whether decoding gives the text
+    if there are fewer.  ``alternatives`` has the second and later ones, each
+    as changes of ``ids``: from ``start`` (from 0) on, ``length`` of them give
+    way to other ``ids``; :func:`changed_ids` makes them.  ``round_trip`` tells whether decoding gives the text
     back; U+2581 itself reads as a blank.  Null and empty texts have no ids.
     Other columns are not read, and repeated rows are encoded alike.
     """
@@ -237,7 +270,7 @@ def encoded(docs: DataFrame, model: str, n: int = BEST) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.pieces, vocabulary.byte_ids))
     key = crc32("\n".join(vocabulary.pieces).encode())
     return in_small_batches(docs).select("doc_id", "text").mapInArrow(
-        encode_rows(shared, key, n), "doc_id long, ids array<int>, n_tokens int, best_scores array<double>, round_trip boolean")
+        encode_rows(shared, key, n), PIECES)
 
 
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:

@@ -234,6 +234,19 @@ def test_best_segmentations_match_all_of_them():
         assert all(piece_lattice.decode(i, vocabulary) == text for i in ids) and len(set(map(tuple, ids))) == len(ids)
 
 
+def test_alternatives_decode_to_the_text_and_have_their_scores(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = piece_lattice.read_vocabulary(path)
+    scores = {i: s for i, s in vocabulary.pieces.values()}
+    texts = ["The committee met again, then left.", "one", "two  blanks\nand a line", " ".join(prose(70, 200))]
+    for row, text in zip(sorted(piece_lattice.encoded(documents(texts), path).collect()), texts):
+        ids = [row["ids"], *(piece_lattice.changed_ids(row["ids"], changes) for changes in row["alternatives"])]
+        assert len(ids) == len(row["best_scores"]) == len(set(map(tuple, ids))) == 3
+        assert [piece_lattice.decode(i, vocabulary) for i in ids] == [text] * 3
+        if all(i in scores for i in ids[0]):
+            assert np.allclose([sum(scores[i] for i in best) for best in ids], row["best_scores"])
+
+
 def test_encoding_decodes_to_the_text(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = piece_lattice.encoded(documents(ODD), path).collect()
