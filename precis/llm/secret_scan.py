@@ -6,7 +6,8 @@ are then decoded and reported only if what they hold parses:
 
 * ``key``: a private key in DER (PKCS#1, PKCS#8 or SEC1), where every nested
   length must fit, or an OpenSSH private key, written as one run or as the
-  lines between BEGIN and END markers;
+  lines between BEGIN and END markers, also with the line breaks escaped as in
+  JSON, or with the whole key file encoded once more;
 * ``jwt``: a signed token, whose header must be a JSON object naming its
   algorithm and whose payload must be a JSON object.
 
@@ -34,7 +35,11 @@ KINDS = ("assign", "access", "hex", "key", "jwt")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-BLOCK = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+BLOCK = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+ESCAPED = re.compile(r"\\+[nrt]|\\+(?=/)|\s+")
+#: A key or certificate file in base64, in one run or in lines.
+FILE = re.compile(r"LS0tLS1CRUdJTi(?:[A-Za-z0-9+/]|\s|\\+[nr])+")
+RUN_END = re.compile(r"[A-Za-z0-9+/]*={0,2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
 HEX_KEY = re.compile(r"30[0-9a-fA-F]{62,}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
@@ -108,11 +113,30 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def is_key_block(block: re.Match) -> bool:
+    return is_private_key(decoded(ESCAPED.sub("", block[2])))
+
+
+def encoded_files(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of key files in base64 that hold a private key."""
+    for m in FILE.finditer(text):
+        # Words after the file can look like more of it, so the end follows from where its last key ends.
+        digits = [i for part in re.finditer(r"\\+[nr]|\s+|([A-Za-z0-9+/]+)", m[0]) if part[1] for i in range(*part.span())]
+        digits = digits[:len(digits) - (len(digits) % 4 == 1)]
+        data = decoded("".join([m[0][i] for i in digits])).decode("latin-1")
+        if ends := [block.end() for block in BLOCK.finditer(data) if is_key_block(block)]:
+            upto = ends[-1] + (data[ends[-1]:ends[-1] + 1] == "\n")
+            last = m.start() + digits[-(-upto * 4 // 3) - 1]
+            yield m.start(), RUN_END.match(text, last).end()
+
+
 def confirmed_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of runs whose decoded content parses."""
     spans = []
     if "PRIVATE KEY" in text:
-        spans += [(m.start(), 3, m.end()) for m in BLOCK.finditer(text) if is_private_key(decoded("".join(m[2].split())))]
+        spans += [(m.start(), 3, m.end()) for m in BLOCK.finditer(text) if is_key_block(m)]
+    if "LS0tLS1CRUdJTi" in text:
+        spans += [(start, 3, end) for start, end in encoded_files(text)]
     inside = [(a, b) for a, _, b in spans]
     free = lambda m: not any(a <= m.start() < b for a, b in inside)
     # DER starts with byte 0x30, so its base64 with M; OpenSSH's marker with b3BlbnNzaC

@@ -151,6 +151,22 @@ def test_secrets_are_confirmed_by_structure():
     assert spans("token=short token=api_key:longenoughvalue") == ""
 
 
+def test_keys_are_found_in_json_and_in_encoded_files():
+    # The key is made up for the test: its numbers are 0 to 7 and a row of ones.
+    key = der(0x30, der(2, b"\0") + der(2, b"\x01" * 200) + b"".join(der(2, bytes([i])) for i in range(1, 8)))
+    pem = lambda data: f"-----BEGIN PRIVATE KEY-----\n{base64.encodebytes(data).decode()}-----END PRIVATE KEY-----\n"
+    spans = lambda t: secret_scan.written(secret_scan.confirmed_spans(t))
+    escaped = json.dumps(pem(key))
+    assert spans(f"k: {escaped}") == f"key:4:{4 + len(escaped) - 4}" and spans(json.dumps(pem(key[:-1]))) == ""
+    assert spans(json.dumps(escaped)).startswith("key:")
+    for before in ("", "x", "xy"):
+        whole = base64.b64encode(f"-----BEGIN CERTIFICATE-----\n{before}\n-----END CERTIFICATE-----\n{pem(key)}".encode()).decode()
+        assert spans(f"key: {whole} and more words") == f"key:5:{5 + len(whole)}"
+        lines = "\n  ".join(whole[i:i + 76] for i in range(0, len(whole), 76))
+        assert spans(f"key: {lines}\nother: words") == f"key:5:{5 + len(lines)}"
+    assert spans(base64.b64encode(pem(key[:-1]).encode()).decode()) == ""
+
+
 def test_token_counts_equal_the_library(documents):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
