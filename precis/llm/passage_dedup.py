@@ -156,13 +156,15 @@ def block_windows(table: pa.Table, shared: pa.Table) -> pa.Table:
     every = np.concatenate([own, spans])
     text = block.text[every]
     place = block.version[text] << 40 | block.place[every]
-    # A span is compared with nothing; its place keeps it apart from others.
-    return pa.table([np.concatenate([one[~again], place[len(own):]]), np.concatenate([other[~again], block.docs[text[len(own):]]]),
-                     block.docs[text], place, np.concatenate([np.zeros(len(own), np.int64), length])], schema=WINDOWS_ARROW)
+    # A span is compared with nothing; what it has for a hash only spreads the spans.
+    return pa.table([np.concatenate([one[~again], block.docs[text[len(own):]]]),
+                     np.concatenate([other[~again].astype(np.int32), block.place[spans].astype(np.int32)]),
+                     place, block.docs[text], np.concatenate([np.zeros(len(own), np.int64), length])], schema=WINDOWS_ARROW)
 
 
-WINDOWS = "one long, other long, doc_id long, place long, windows long"
-WINDOWS_ARROW = pa.schema([(c.split()[0], pa.int64()) for c in WINDOWS.split(", ")])
+# Columns that change little from row to row stand together, which compresses the shuffle.
+WINDOWS = "one long, other int, place long, doc_id long, windows long"
+WINDOWS_ARROW = pa.schema([("one", pa.int64()), ("other", pa.int32()), *[(c, pa.int64()) for c in ("place", "doc_id", "windows")]])
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
