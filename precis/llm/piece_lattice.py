@@ -22,6 +22,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 from zlib import crc32
 
 import numpy as np
@@ -40,6 +41,10 @@ BLANK = "▁"
 STOPS = ",.;:!?"
 #: What a character without a piece costs beyond the worst piece.
 UNKNOWN = 10.0
+#: Pieces at the head of a ranking that are about equally frequent.
+COMMON = 100
+#: Steps of a score in 1.
+STEPS = 1 << 20
 
 
 @dataclass
@@ -75,13 +80,21 @@ class Vocabulary:
 
 
 def read_vocabulary(path: str) -> Vocabulary:
-    """Pieces of a SentencePiece model file with byte pieces."""
+    """Pieces of a SentencePiece model file with byte pieces.
+
+    A byte-pair model has merge ranks for scores.  Pieces are then taken to be
+    as frequent as their rank says by Zipf's law.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
     plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in plain}
+    scores = {i: model.get_score(i) for i in plain}
+    if all(score <= 0 and score == int(score) for score in scores.values()):  # merge ranks, which cannot be added up
+        scores = {i: -log(COMMON - rank) for i, rank in scores.items()}
+    # Steps of a power of two add up without rounding, so equally good segmentations have equal scores.
+    pieces = {model.id_to_piece(i): (i, round(score * STEPS) / STEPS) for i, score in scores.items()}
     return Vocabulary(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
 
@@ -118,7 +131,7 @@ def segmentations(unit: str, vocabulary: Vocabulary, n: int) -> list[tuple[float
             found.append((-estimate, ids))
             continue
         for start, score, number in edges[at]:
-            order += 1
+            order -= 1  # of equal ones the newest, so that runs of one character end soon
             heapq.heappush(heap, (-(best[start] + score + behind), order, start, score + behind, (start, number, tail)))
     return found
 

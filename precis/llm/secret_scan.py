@@ -177,7 +177,8 @@ def secrets(docs: DataFrame) -> DataFrame:
     Other columns are not read, and repeated rows are scanned alike.
     """
     counts = ", ".join(f"n_{k} long" for k in KINDS)
-    return ids_and_text(docs).mapInArrow(scan, f"doc_id long, {counts}, base_sha256 string, spans string")
+    found = ids_and_text(docs).mapInArrow(scan, f"doc_id long, {counts}, base_sha256 string, spans string")
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_key", "n_jwt")
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
