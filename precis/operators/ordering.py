@@ -55,3 +55,21 @@ def with_group_positions(df: DataFrame, groups: list[str], order: list[Column |
     starts = ranked.groupBy(*groups).agg(F.min("_gpos").alias("_start"))
     return (ranked.join(starts, groups)
             .withColumn(name, F.col("_gpos") - F.col("_start")).drop("_gpos", "_start"))
+
+
+def with_running_sums(df: DataFrame, group: str, order: str, columns: list[str]) -> DataFrame:
+    """Replace ``columns`` by their sums over all rows of the group up to this one, in ``order``.
+
+    ``order`` has no value twice in a group.  Each partition holds a range of
+    (group, order) and adds up its own rows; what the partitions before it sum to is added to
+    that, so a group may be spread over many tasks.
+    """
+    work_dir(df.sparkSession)
+    ranged = df.repartitionByRange(group, order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # a partition has a row here for each group it holds a part of
+    before = (ranged.groupBy(group, "_pid").agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+              .select(group, "_pid", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in columns]))
+    here = Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select(*[F.sum(c).over(here).alias(c) if c in columns else F.col(c) for c in ranged.columns])
+    return local.join(before, [group, "_pid"]).select(*[(F.col(c) + F.col(f"_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns])

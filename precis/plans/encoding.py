@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precis.functions.text import lower_tokens, tokens
+from precis.operators.buckets import least_padding
 from precis.operators import encoding as enc
 from precis.operators.ordering import with_positions
 from precis.operators.folds import seeded_key
@@ -165,3 +166,19 @@ def approx_vocabulary_size(spark: SparkSession, root: str, rsd: float = 0.01) ->
                                      F.grouping("prompt_id").alias("_g")))
     return (rows.join(toks, [rows["_g"] == toks["_g"], rows["prompt_id"].eqNullSafe(toks["prompt_id"])], "left")
             .select(rows["prompt_id"], "summaries", F.coalesce("distinct_tokens", F.lit(0)).cast("long").alias("distinct_tokens")))
+
+
+BUCKETS, BUCKET_STEP = 8, 16
+
+
+def padding_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable summary with its encoded length and the padded length it goes to.
+
+    The padded lengths, a few multiples of BUCKET_STEP, are those that waste least over all
+    summaries.  They follow from the number of rows for each multiple, which is all that the driver sees.
+    """
+    rows = Inputs(spark, root).usable.select("student_id", (F.size(tokens("text")) + 2).cast("int").alias("length"))
+    step = (F.ceil(F.col("length") / BUCKET_STEP) * BUCKET_STEP).cast("int")
+    chosen = least_padding({r["step"]: r["n"] for r in rows.groupBy(step.alias("step")).agg(F.count("*").alias("n")).collect()}, BUCKETS)
+    fits = F.filter(F.array(*map(F.lit, chosen)).cast("array<int>"), lambda b: b >= F.col("length"))
+    return rows.withColumn("padded_len", F.get(fits, 0))

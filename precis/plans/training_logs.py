@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from precis.operators.trials import next_settings
 from precis.plans.common import Inputs
 from precis.session import output_path, source_tag
 
@@ -158,3 +159,8 @@ m AS (SELECT run_id, model_id, (j ->> '$.best_metric')::DOUBLE AS metric FROM c
 r AS (SELECT run_id, model_id, avg(metric) AS run_cv FROM m GROUP BY ALL),
 pm AS (SELECT model_id, avg(run_cv) AS cv_score, count(*) AS runs FROM r GROUP BY model_id)
 SELECT * FROM pm UNION ALL SELECT NULL, avg(cv_score), sum(runs) FROM pm"""
+
+
+def next_trial_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Settings of the next ten trials of every parameter study."""
+    return next_settings(Inputs(spark, root).table("search_trials"))
