@@ -3,6 +3,7 @@ search trials and checkpoint configurations."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,9 @@ def append_distinct(new_rows: DataFrame, path: str) -> DataFrame:
     fresh = new_rows.dropDuplicates()
     try:
         stored = spark.read.schema(new_rows.schema).parquet(path)
-        stored.limit(1).count()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     if stored is not None:
         cond = [stored[c].eqNullSafe(fresh[c]) for c in fresh.columns]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
@@ -79,4 +80,5 @@ def run_path(spark: SparkSession, root: str, name: str) -> str:
 
 def source_tag(root: str) -> str:
     """A folder-name-safe tag of an input folder, so outputs of different inputs stay apart."""
-    return "src=" + "".join(c if c.isalnum() else "_" for c in root.strip("/"))
+    name = "".join(c if c.isalnum() else "_" for c in root.strip("/"))
+    return f"src={name}-{crc32(root.strip('/').encode()):08x}"
