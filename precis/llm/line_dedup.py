@@ -166,8 +166,9 @@ def without_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataF
     gone = F.col(names["gone"])
     joined = docs.join(cut, (docs["doc_id"] == F.col(names["doc_id"]))
                        & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col(names["text_key"])), "left")
-    # Only texts that lose lines travel to Python.
-    shortened = F.pandas_udf(without_lines, "string")(F.when(gone.isNotNull(), docs["text"]), gone)
+    # Only texts that lose lines travel to Python, and once: filters on the result would repeat a deterministic function.
+    shorten = F.pandas_udf(without_lines, "string").asNondeterministic()
+    shortened = shorten(F.when(gone.isNotNull(), docs["text"]), gone)
     text = F.coalesce(shortened, docs["text"]).alias("text")
     out = [text if c == "text" else docs[c] for c in docs.columns]
     return joined.select(*out, *([F.coalesce(F.size(gone), F.lit(0)).alias(removed)] if removed else []))
