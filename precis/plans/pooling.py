@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from precis.models import pooling_power
 from precis.operators.pooling import pool
 from precis.plans.common import Inputs
+from precis.session import run_path
+from precis.sources.sinks import write_parquet
 
 
 def pool_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -28,6 +32,20 @@ def pool_gem(spark: SparkSession, root: str) -> DataFrame:
     return pool(Inputs(spark, root).table("token_states"), "gem")
 
 
+def gem_power_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Generalised means with the power whose vectors predict the scores best.
+
+    The losses of all powers tried, the usual 3 among them, are written beside the result.
+    """
+    inp = Inputs(spark, root)
+    states = inp.table("token_states")
+    sequences = write_parquet(pooling_power.scored_sequences(states, inp.scored), run_path(spark, root, "pooling_sequences"))
+    power, tried = pooling_power.learn_power(sequences)
+    write_parquet(spark.createDataFrame(sorted(tried.items()), "power double, loss double"), run_path(spark, root, "pooling_power_losses"))
+    pooled = pool(pooling_power.without_nan(states), "gem", power)
+    return pooled.select("student_id", F.lit(power).alias("power"), "pooled")
+
+
 def _pool_sql(per_elem: str, assemble: str) -> str:
     return f"""
 WITH ts AS (SELECT DISTINCT ON (student_id, pos) * FROM token_states),
