@@ -1,15 +1,22 @@
 """Streaming upsert of current summaries and daily per-prompt submission counts.
 
-Both jobs read the summary log as a file stream.  ``foreachBatch`` stores the
-distinct rows of a micro-batch in the folder ``batch_id=<id>``; a batch that is
-replayed after a failure writes the same folder again, so no row is applied
-twice, and a restart goes on with the files not yet read.  The keyed results
-are merged from the stored rows: no row is ever too late to count, and copies
-that arrive in different batches still count once.
+Both jobs read the summary log as a file stream and go on after a restart with
+the files not yet read.  No row is ever too late to count, and copies that
+arrive in different batches count once.
+
+The upsert merges each micro-batch into a table that is split by student, and
+rewrites only the splits with new rows.  What a batch writes counts from the
+moment it is entered in the list of merges, and every batch builds on the
+entries before its own, so a batch repeated after a failure changes nothing.
+The daily counts are taken over the stored distinct rows of all batches.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,26 +29,94 @@ from precis.sources.tables import SCHEMAS
 TABLE = "summaries.parque[t]"
 
 
-def arrived_rows(spark: SparkSession, folder: str, target: str, checkpoint: str, files: str = TABLE,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the new ``files`` of ``folder`` into ``target``; return the distinct rows that ever arrived."""
+#: Splits of the keyed table.  A batch rewrites a split as soon as one of its students has a new row.
+SPLITS = 64
+MERGES = "batch_id long, split int, path string"
+LATEST = ["submitted_at", "ingested_at", "text", "prompt_id", "content", "wording"]
+
+
+def stream_batches(spark: SparkSession, folder: str, files: str, checkpoint: str, store: Callable[[DataFrame, int], None],
+                   max_files_per_trigger: int | None = None) -> None:
+    """Pass the new ``files`` of ``folder`` to ``store``, batch by batch, until all are read."""
     reader = spark.readStream.schema(SCHEMAS["summaries"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    (reader.parquet(f"{folder.rstrip('/')}/{files}").writeStream.foreachBatch(store)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+
 
+def arrived_rows(spark: SparkSession, folder: str, target: str, checkpoint: str, files: str = TABLE,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the new ``files`` of ``folder`` into ``target``; return the distinct rows that ever arrived."""
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.dropDuplicates().write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    (reader.parquet(f"{folder.rstrip('/')}/{files}").writeStream.foreachBatch(store)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    stream_batches(spark, folder, files, checkpoint, store, max_files_per_trigger)
     return spark.read.schema(SCHEMAS["summaries"]).parquet(target).drop("batch_id").dropDuplicates()
 
 
-def latest_per_student(rows: DataFrame) -> DataFrame:
-    """Each student's latest row and the number of distinct rows."""
-    latest = F.max(F.struct("submitted_at", "ingested_at", "text", "prompt_id", "content", "wording"))
-    return (rows.groupBy("student_id").agg(latest.alias("r"), F.count("*").alias("revisions"))
-            .select("student_id", "r.prompt_id", "r.text", "r.content", "r.wording", "r.submitted_at", "revisions"))
+def merges(spark: SparkSession, target: str, before: int | None = None) -> list[tuple[int, int, str]]:
+    """(batch, split, folder) of the merges into ``target``, oldest first; only of batches before ``before`` if given."""
+    try:
+        found = spark.read.schema(MERGES).parquet(f"{target}/merges").distinct().collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    once = {(r["batch_id"], r["split"]): r["path"] for r in sorted(found, reverse=True)}  # a repeated batch has two equal merges
+    return [(*key, path) for key, path in sorted(once.items()) if before is None or key[0] < before]
+
+
+def read_splits(spark: SparkSession, part: str, entries: list[tuple[int, int, str]], schema: str) -> DataFrame:
+    paths = [f"{path}/{part}/split={split}" for _, split, path in entries]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def newest(entries: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The last merge of each split."""
+    return list({split: (batch, split, path) for batch, split, path in entries}.values())
+
+
+STATE = ("student_id string, submitted_at timestamp, ingested_at timestamp, text string, prompt_id string, content double, "
+         "wording double, revisions long")
+
+
+def row_digest(columns: list[str]) -> F.Column:
+    """128 bits and more of all values of a row, so that copies are known by it; times count to the microsecond."""
+    exact = [F.unix_micros(c).alias(c) if c.endswith("_at") else F.col(c) for c in columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
+
+
+def merge_batch(batch: DataFrame, batch_id: int, target: str, splits: int = SPLITS) -> None:
+    """Merge the rows of one micro-batch into the keyed table below ``target``."""
+    spark, path = batch.sparkSession, f"{target}/batch={batch_id}-{uuid.uuid4().hex}"
+    rows = (batch.withColumn("digest", row_digest(batch.columns)).dropDuplicates(["digest"])
+            .withColumn("split", F.pmod(F.xxhash64("student_id"), F.lit(splits)).cast("int")))
+    earlier = merges(spark, target, batch_id)
+    arriving = {r["split"] for r in rows.select("split").distinct().collect()}
+    known = read_splits(spark, "rows", [e for e in earlier if e[1] in arriving], "digest binary")
+    (rows.join(known, "digest", "left_anti").hint("rebalance", "split")
+     .write.partitionBy("split").parquet(f"{path}/rows"))
+    new = spark.read.schema(f"{STATE}, split int").parquet(f"{path}/rows").withColumn("revisions", F.lit(1).cast("long"))
+    touched = {r["split"] for r in new.select("split").distinct().collect()}
+    if not touched:
+        return
+    stored = read_splits(spark, "students", [e for e in newest(earlier) if e[1] in touched], STATE)
+    merged = (new.drop("split").unionByName(stored).groupBy("student_id")
+              .agg(F.max(F.struct(*LATEST)).alias("r"), F.sum("revisions").alias("revisions"))
+              .select("student_id", "r.*", "revisions")
+              .withColumn("split", F.pmod(F.xxhash64("student_id"), F.lit(splits)).cast("int")))
+    merged.hint("rebalance", "split").write.partitionBy("split").parquet(f"{path}/students")
+    entries = spark.createDataFrame([(batch_id, s, path) for s in sorted(touched)], MERGES)
+    entries.coalesce(1).write.mode("append").parquet(f"{target}/merges")
+
+
+def upserted_students(spark: SparkSession, folder: str, target: str, checkpoint: str, files: str = TABLE,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the new ``files`` of ``folder`` into the keyed table below ``target`` and return it."""
+    stream_batches(spark, folder, files, checkpoint, lambda batch, batch_id: merge_batch(batch, batch_id, target), max_files_per_trigger)
+    return (read_splits(spark, "students", newest(merges(spark, target)), STATE)
+            .select("student_id", "prompt_id", "text", "content", "wording", "submitted_at", "revisions"))
 
 
 def daily_counts(rows: DataFrame, late_hours: int = 24) -> DataFrame:
@@ -61,7 +136,7 @@ def stream_paths(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
 
 def summary_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Keyed table of each student's latest submission, kept current by a restartable stream."""
-    return latest_per_student(arrived_rows(spark, root, *stream_paths(spark, "summary_upsert", root)))
+    return upserted_students(spark, root, *stream_paths(spark, "latest_submissions", root))
 
 
 def prompt_daily_submissions(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from precis.sources.tables import SCHEMAS
 from precis.streaming import summaries as st
 
 
@@ -32,8 +33,7 @@ def write_file(folder, name, rows):
 
 
 def read_table(spark, folder, target, checkpoint):
-    rows = st.arrived_rows(spark, folder, target, checkpoint, "summaries*")
-    return {r["student_id"]: r for r in st.latest_per_student(rows).collect()}
+    return {r["student_id"]: r for r in st.upserted_students(spark, folder, target, checkpoint, "summaries*").collect()}
 
 
 def test_upsert_restarts_and_keeps_latest(spark):
@@ -71,6 +71,27 @@ def test_late_rows_count_in_any_order_and_from_a_folder(spark):
                                        ("s1", "p1", "a", 1.0, 1.0, ts(30), ts(30, 1)),  # copy in another batch
                                        ("s3", "p1", "c", None, None, ts(2, 5), ts(2, 6))])
     rows = st.arrived_rows(spark, os.path.join(base, "in"), *paths)
-    assert {r["student_id"]: r["revisions"] for r in st.latest_per_student(rows).collect()} == {"s1": 1, "s2": 1, "s3": 1}
+    assert sorted(r["student_id"] for r in rows.collect()) == ["s1", "s2", "s3"]
     days = {r["day"].isoformat(): (r["submissions"], r["students"], r["late"]) for r in st.daily_counts(rows).collect()}
     assert days == {"2026-01-30": (1, 1, 0), "2026-01-02": (2, 2, 1)}
+
+
+def test_repeated_batches_and_copies_change_nothing(spark):
+    """A batch that failed after its merge runs again; only splits with new rows are written."""
+    target = os.path.join(tempfile.mkdtemp(prefix="stream-test-"), "table")
+    schema = SCHEMAS["summaries"]
+
+    def merge(batch_id, *rows):
+        st.merge_batch(spark.createDataFrame(rows, schema), batch_id, target)
+        found = st.read_splits(spark, "students", st.newest(st.merges(spark, target)), st.STATE)
+        return {r["student_id"]: (r["text"], r["revisions"]) for r in found.collect()}
+
+    old, late = ("s1", "p1", "a", 1.0, 1.0, ts(9), ts(9)), ("s1", "p1", "b", None, 1.0, ts(3), ts(20))
+    other = ("s2", "p1", None, float("nan"), None, ts(4), ts(4))
+    assert merge(0, old, old, other) == {"s1": ("a", 1), "s2": (None, 1)}
+    assert merge(1, late, old) == {"s1": ("a", 2), "s2": (None, 1)}
+    assert merge(1, late, old) == {"s1": ("a", 2), "s2": (None, 1)}
+    before = st.merges(spark, target)
+    assert [batch for batch, _, _ in before] == [0, 0, 1]
+    assert merge(2, other, late) == {"s1": ("a", 2), "s2": (None, 1)}
+    assert st.merges(spark, target) == before
