@@ -6,16 +6,16 @@ passages: the longest common runs of words are marked first, and marked words
 take part in no other match, so passages count in any order but only once.
 
 Documents and items meet through seeds, the hashes of MIN_MATCH words in a
-row, so tiling only looks at places that share one.  Items travel to the
-tasks in slices of SLICE_WORDS words; a larger benchmark takes more passes
-over the documents, not more memory.
+row: Spark joins the seeds of both sides, and a pair is tiled, on the places
+that share one, only if its seeds can cover enough of the item.  A table of
+2**FILTER_BITS bits, whatever the size of the benchmark, keeps most other
+seeds of the documents out of the join.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precis.functions.shipping import ship_by_value
-from precis.llm.frames import free_name, ids_and_text, read_rows, slices
+from precis.llm.frames import free_name, ids_and_text, read_rows, slices, stored
 from precis.llm.words import shingle_hashes, word_hashes
 
 ship_by_value(__name__)
 
 MIN_MATCH = 5
 COVERAGE = 0.8
-SLICE_WORDS = 2_000_000
+FILTER_BITS = 22
 MODULUS = (1 << 61) - 1
 FACTOR = 1_000_003
 
@@ -88,68 +88,90 @@ def tiles(item: list[int], text: list[int], least: int = MIN_MATCH, free: list[b
             size = max(least, size // 2)
 
 
-def overlaps(items: list[tuple[int, list[int]]], seeds: np.ndarray, owners: list[list[int]], coverage: float):
-    """Task code: (doc_id, text) to (doc_id, item_id, covered) for items that leak."""
-    prefilter = np.zeros(1 << 20, dtype=bool)
-    prefilter[(seeds >> np.uint64(44)).astype(np.int64)] = True
+def longs(values: np.ndarray) -> np.ndarray:
+    """64-bit hashes as Spark's signed numbers."""
+    return values.view(np.int64)
 
+
+def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task code: word hashes and seeds of every item that has words; ``size`` is the number of words in its seeds."""
+    for batch in slices(batches, "text"):
+        words, first = word_hashes(batch.column("text"))
+        rows = []
+        for row, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
+            if b > a:
+                size = min(MIN_MATCH, b - a)
+                seeds, _ = shingle_hashes(words[a:b], np.array([0, b - a]), size)
+                rows.append((batch.column("item")[row], batch.column("item_id")[row], size, longs(words[a:b]), longs(seeds)))
+        if rows:
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            yield pa.record_batch([pa.array([v.as_py() if isinstance(v, pa.Scalar) else v for v in c], t) for c, t in zip(zip(*rows), types)],
+                                  ["item", "item_id", "size", "words", "seeds"])
+
+
+def document_seeds(packed: np.ndarray, sizes: list[int]):
+    """Task code: the seeds of documents that pass the filter, with their place and word hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed).astype(bool)
         for batch in slices(batches, "text"):
             words, first = word_hashes(batch.column("text"))
-            ids, out = batch.column("doc_id"), []
-            for size in sorted({min(MIN_MATCH, len(w)) for _, w in items}):
-                runs, starts = shingle_hashes(words, first, size)
-                hits = np.flatnonzero(prefilter[(runs >> np.uint64(44)).astype(np.int64)])
-                at = np.minimum(np.searchsorted(seeds, runs[hits]), len(seeds) - 1)
-                same = seeds[at] == runs[hits]
-                hits, at = hits[same], at[same]
+            for size in sizes:
+                seeds, starts = shingle_hashes(words, first, size)
+                hits = np.flatnonzero(wanted[(seeds >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
                 rows = np.searchsorted(starts, hits, side="right") - 1
-                shared: dict[tuple[int, int], list[int]] = defaultdict(list)
-                for row, where, seed in zip(rows.tolist(), (hits - starts[rows]).tolist(), at.tolist()):
-                    for item in owners[seed]:
-                        if min(MIN_MATCH, len(items[item][1])) == size:
-                            shared[row, item].append(where)
-                for (row, item), places in shared.items():
-                    text, low = words[first[row] + places[0]:first[row] + places[-1] + size].tolist(), places[0]
-                    free = [False] * len(text)
-                    for p in places:
-                        free[p - low:p - low + size] = [True] * size
-                    covered = sum(n for _, _, n in tiles(items[item][1], text, size, free)) / len(items[item][1])
-                    if covered >= coverage:
-                        out.append((ids[row].as_py(), items[item][0], covered))
-            if out:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.float64()))],
-                                      ["doc_id", "item_id", "covered"])
+                whole = np.diff(first)[rows] >= size
+                hits, rows = hits[whole], rows[whole]
+                if not len(hits):
+                    continue
+                at = hits - starts[rows]
+                found = longs(words[(first[rows] + at)[:, None] + np.arange(size)].ravel())
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(hits) + 1) * size, pa.int32()), pa.array(found))
+                picked = pa.array(rows)
+                yield pa.record_batch([batch.column("doc_id").take(picked), batch.column("text_key").take(picked), pa.array(at, pa.int32()),
+                                       pa.array(np.full(len(hits), size), pa.int32()), pa.array(longs(seeds[hits])), lists],
+                                      ["doc_id", "text_key", "at", "size", "seed", "found"])
     return run
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, slice_words: int = SLICE_WORDS) -> DataFrame:
+def covered_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task code: tile each (document, item) pair on the places that share a seed."""
+    for batch in batches:
+        shares = []
+        for size, item, places in zip(*[batch.column(c).to_pylist() for c in ("size", "words", "places")]):
+            low, high = min(p["at"] for p in places), max(p["at"] for p in places)
+            text, free = [0] * (high - low + size), [False] * (high - low + size)
+            for p in places:
+                text[p["at"] - low:p["at"] - low + size] = p["found"]
+                free[p["at"] - low:p["at"] - low + size] = [True] * size
+            shares.append(sum(n for _, _, n in tiles(item, text, size, free)) / len(item))
+        yield pa.record_batch([batch.column("doc_id"), batch.column("item_id"), pa.array(shares, pa.float64())], ["doc_id", "item_id", "covered"])
+
+
+def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, item_id, covered): benchmark items that a document holds.
 
     An item of fewer than MIN_MATCH words leaks when its whole sequence
     occurs.  Null or empty items and texts match nothing.
     """
-    docs = ids_and_text(docs).where("doc_id is not null")
-    benchmark = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
-    words = benchmark.agg(F.sum(F.length("text") / 2 + 1)).first()[0] or 0
-    parts = []
-    n = int(words // slice_words) + 1
-    for k in range(n):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k).distinct().toArrow()
-        hashes, first = word_hashes(rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string()))
-        items = [(i, hashes[a:b].tolist()) for i, a, b in zip(rows["item_id"].to_pylist(), first[:-1], first[1:]) if b > a]
-        owned: dict[int, list[int]] = defaultdict(list)
-        for at, (_, sequence) in enumerate(items):
-            sequence = np.array(sequence, dtype=np.uint64)
-            for seed in set(shingle_hashes(sequence, np.array([0, len(sequence)]), min(MIN_MATCH, len(sequence)))[0].tolist()):
-                owned[seed].append(at)
-        if items:
-            seeds = np.array(sorted(owned), dtype=np.uint64)
-            task = overlaps(items, seeds, [owned[s] for s in seeds.tolist()], coverage)
-            parts.append(docs.mapInArrow(task, "doc_id long, item_id long, covered double"))
-    if not parts:
+    docs = ids_and_text(docs).where("doc_id is not null").withColumn("text_key", F.xxhash64("text"))
+    benchmark = (benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
+                 .withColumn("item", F.xxhash64("item_id", "text")))
+    items = stored(benchmark.mapInArrow(item_seeds, "item long, item_id long, size int, words array<long>, seeds array<long>"), "benchmark_items")
+    seeds = items.select("item", "size", F.explode("seeds").alias("seed")).groupBy("item", "size", "seed").agg(F.count("*").alias("times"))
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    if not sizes:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, covered double")
-    return reduce(DataFrame.union, parts)
+    wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
+    # At most one number for each bit of the filter reaches the driver.
+    wanted[seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
+    places = docs.mapInArrow(document_seeds(np.packbits(wanted), sizes),
+                             "doc_id long, text_key long, at int, size int, seed long, found array<long>")
+    most = F.aggregate("shared", F.lit(0).cast("long"), lambda total, s: total + s["times"]) * F.col("size")
+    pairs = (places.join(seeds, ["seed", "size"]).groupBy("doc_id", "text_key", "item")
+             .agg(F.collect_set(F.struct("at", "found")).alias("places"), F.collect_set(F.struct("seed", "times")).alias("shared"))
+             .join(items.drop("seeds"), "item").where(most >= coverage * F.size("words")))
+    return (pairs.select("doc_id", "item_id", "size", "words", "places")
+            .mapInArrow(covered_shares, "doc_id long, item_id long, covered double").where(F.col("covered") >= coverage))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

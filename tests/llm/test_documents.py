@@ -128,9 +128,33 @@ def test_tiles_are_greedy_and_find_reordered_passages(spark, documents):
     got = {r["doc_id"]: r for r in benchmark_overlap.contamination(documents(texts), bench).collect()}
     assert [i for i, r in got.items() if not r["kept"]] and {i: r["item_ids"] for i, r in got.items() if not r["kept"]} \
         == {0: [7], 2: [7], 7: [10], 8: [10]}
-    sliced = benchmark_overlap.leaks(documents(texts), bench, slice_words=10)
-    assert sorted((r["doc_id"], r["item_id"]) for r in sliced.collect()) == [(0, 7), (2, 7), (7, 10), (8, 10)]
     assert benchmark_overlap.leaks(documents(texts), bench.limit(0)).count() == 0
+    assert benchmark_overlap.contamination(documents(texts).limit(0), bench).count() == 0
+
+
+def test_joined_seeds_find_what_tiling_every_pair_finds(spark, documents):
+    rng = np.random.default_rng(8)
+    items = [prose(100 + k, int(n)) for k, n in enumerate(rng.integers(2, 40, 12))]
+    items += [items[3][:9] * 3, items[4] + items[5]]
+    texts = []
+    for k in range(80):
+        parts = []
+        for item in rng.choice(len(items), 3):
+            a = int(rng.integers(0, 6))
+            parts.append(items[item][a:] + items[item][:a] if k % 2 else items[item][a:])
+        texts.append(" ".join(w for part in parts for w in [f"own{k}", *part]))
+    texts += texts[:2]
+    number = {w: i for i, w in enumerate(sorted({w for text in [*texts, *map(" ".join, items)] for w in text.split()}))}
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            found = benchmark_overlap.tiles([number[w] for w in item], [number[w] for w in text.split()], min(5, len(item)))
+            covered = sum(n for _, _, n in found) / len(item)
+            if covered >= 0.8:
+                expected.add((d, i, round(covered, 6)))
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)] * 2, "item_id long, text string")
+    found = [(r["doc_id"], r["item_id"], round(r["covered"], 6)) for r in benchmark_overlap.leaks(documents(texts), bench).collect()]
+    assert len(expected) > 50 and sorted(found) == sorted(expected)
 
 
 def der(tag: int, body: bytes) -> bytes:
