@@ -80,23 +80,16 @@ def correct_texts(rows: DataFrame, word_freq: DataFrame, key: str = "student_id"
 
     Texts are split into alternating letter runs and other runs, so joining
     the pieces back gives the text unchanged except for replaced words.  The
-    work on words is done once per distinct unknown word; the per-row
-    re-assembly is bounded by one row's text.
+    work on words is done once per distinct unknown word.  Only unknown words
+    leave their text, with their place in it; the corrections come back to it.
     """
-    pieces = rows.select(key, F.posexplode(F.regexp_extract_all(F.col(text), F.lit(r"\p{L}+|[^\p{L}]+"), 0))
-                         .alias("pos", "piece"))
-    letters = pieces.where(F.col("piece").rlike(r"^\p{L}")).select(F.lower("piece").alias("u")).distinct()
-    unknown = letters.join(bounded(word_freq.select(F.col("word").alias("u"))), "u", "left_anti")
-    fix = corrections(unknown, word_freq)
-    # Only letter runs can be corrected; white space and punctuation pieces,
-    # the most repeated keys of all, bypass the join.
-    is_word = F.col("piece").rlike(r"^\p{L}")
-    words = pieces.where(is_word).withColumn("u", F.lower("piece")).join(fix, "u", "left").drop("u")
-    others = pieces.where(~is_word).withColumn("d", F.lit(None).cast("string"))
-    joined = words.unionByName(others)
-    gathered = joined.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("pos", F.coalesce("d", "piece").alias("p")))).alias("_p"),
-        F.count("d").alias("corrected"))
-    out = rows.select(key, text).join(gathered, key, "left")
-    fixed = F.when(F.col("_p").isNull(), F.col(text)).otherwise(F.array_join(F.transform("_p", lambda x: x["p"]), ""))
-    return out.select(key, fixed.alias("fixed_text"), F.coalesce("corrected", F.lit(0)).cast("long").alias("corrected"))
+    parts = F.regexp_extract_all(F.col(text), F.lit(r"\p{L}+|[^\p{L}]+"), 0)
+    pieces = rows.select(key, F.posexplode(parts).alias("pos", "piece"))
+    unknown = (pieces.where(F.col("piece").rlike(r"^\p{L}")).select(key, "pos", F.lower("piece").alias("u"))
+               .join(bounded(word_freq.select(F.col("word").alias("u"))), "u", "left_anti"))
+    found = (unknown.join(corrections(unknown, word_freq), "u")
+             .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("pos", "d"))).alias("_d")))
+    out = rows.select(key, text).join(found, key, "left")
+    fixed = F.array_join(F.transform(parts, lambda piece, i: F.coalesce(F.try_element_at("_d", i), piece)), "")
+    return out.select(key, F.when(F.col("_d").isNull(), F.col(text)).otherwise(fixed).alias("fixed_text"),
+                      F.when(F.col("_d").isNull(), 0).otherwise(F.size("_d")).cast("long").alias("corrected"))
