@@ -10,26 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from precis.operators.summaries import current_summaries, usable_summaries
+from precis.operators.joins import bounded
+from precis.operators.summaries import current_summaries
 from precis.plans.common import Inputs, with_current
 from precis.session import output_path, run_path, source_tag
 from precis.sources.sinks import write_parquet
 
 LISTED = "month string, path string, published_at timestamp"
-COMPARED = ["prompt_id", "text", "content", "wording"]
 
 
 def list_path(spark: SparkSession, root: str) -> str:
     return output_path(spark, "summary_version_list", source_tag(root))
 
 
-def publish(rows: DataFrame, root: str, month: str) -> DataFrame:
-    """Write ``rows`` as the version of ``month``, enter it in the list, and return it as stored."""
-    spark, path = rows.sparkSession, run_path(rows.sparkSession, root, f"summary_versions/month={month}")
-    stored = write_parquet(rows, path)
+def publish(state: DataFrame, prompts: DataFrame, root: str, month: str) -> tuple[DataFrame, DataFrame]:
+    """Write the current summaries ``state``, the usable ones in a folder of their own, and list that as the version of ``month``.
+
+    Returns the whole state and the version, as stored.
+    """
+    spark = state.sparkSession
+    known = bounded(prompts.select("prompt_id").where("prompt_id is not null").distinct().withColumn("_known", F.lit(True)))
+    usable = (F.col("has_text") & F.col("_known").isNotNull()).cast("int")
+    whole = run_path(spark, root, f"summary_versions/month={month}")
+    kept = write_parquet(state.join(known, "prompt_id", "left").withColumn("usable", usable).drop("_known"), whole, ["usable"])
+    path = f"{whole}/usable=1"
+    if kept.where("usable = 1").isEmpty():
+        write_parquet(kept.drop("usable").limit(0), path)
+    stored = spark.read.parquet(path)
     entry = spark.range(1).select(F.lit(month).alias("month"), F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
     entry.write.mode("append").parquet(list_path(spark, root))
-    return stored
+    return kept, stored
 
 
 def listed_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -56,6 +66,7 @@ def summary_versions(spark: SparkSession, root: str) -> DataFrame:
     """Publish a version for each month and report its size and what changed since the one before.
 
     A month's state follows from that of the month before and the rows that have arrived since.
+    Versions are compared by the SHA-256 of their texts, so the texts stay where they are.
     """
     inp = Inputs(spark, root)
     rows = inp.table("summaries").withColumn("month", F.date_format(F.to_utc_timestamp("ingested_at", F.current_timezone()), "yyyy-MM"))
@@ -64,11 +75,10 @@ def summary_versions(spark: SparkSession, root: str) -> DataFrame:
     changes = []
     for month in [r["month"] for r in rows.select("month").distinct().orderBy("month").collect()]:
         new = rows.where(F.col("month") == month).select(*columns)
-        state = write_parquet(current_summaries(new if state is None else state.select(*columns).unionByName(new)),
-                              run_path(spark, root, "summary_states"))
-        version = publish(usable_summaries(state, inp.prompts), root, month)
-        old = (version.limit(0) if before is None else before).select("student_id", F.struct(*COMPARED).alias("old"))
-        both = version.select("student_id", "scored", F.struct(*COMPARED).alias("new")).join(old, "student_id", "full")
+        state, version = publish(current_summaries(new if state is None else state.select(*columns).unionByName(new)), inp.prompts, root, month)
+        compared = F.struct("prompt_id", F.unhex(F.sha2("text", 256)).alias("text"), "content", "wording")
+        old = (version.limit(0) if before is None else before).select("student_id", compared.alias("old"))
+        both = version.select("student_id", "scored", compared.alias("new")).join(old, "student_id", "full")
         changes.append(both.agg(
             F.lit(month).alias("month"), F.count("new").alias("rows"), F.count_if("scored").alias("scored"),
             F.count_if(F.col("old").isNull()).alias("added"), F.count_if(F.col("new").isNull()).alias("removed"),

@@ -30,6 +30,12 @@ def test_versions_are_found_by_month(spark, odd_root, monkeypatch):
         versions.read_version(spark, odd_root, "1999-01")
 
 
+def test_each_state_is_written_once(spark, odd_root, monkeypatch):
+    written, write = [], versions.write_parquet
+    monkeypatch.setattr(versions, "write_parquet", lambda rows, *more: written.append(rows) or write(rows, *more))
+    assert versions.summary_versions(spark, odd_root).where("rows > 0").count() == len(written)
+
+
 def test_tags_tell_similar_folders_apart():
     assert source_tag("/data/x-1") != source_tag("/data/x_1") and source_tag("/data/x") == source_tag("data/x/")
 
