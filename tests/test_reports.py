@@ -73,3 +73,33 @@ def test_drift_equals_brute_force(spark):
         assert got[f]["ks"] == pytest.approx(max(abs(share(scored, x) - share(rest, x)) for x in range(8)))
         assert (got[f]["scored_rows"], got[f]["unscored_rows"]) == (len(scored), len(rest))
         assert got[f]["scored_mean"] == pytest.approx(sum(scored) / len(scored))
+
+
+def test_drift_report_computes_the_features_once(spark, root, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from precis.plans import features
+
+    seen, frame = spark.sparkContext.accumulator(0), features.pair_features_frame
+
+    @F.udf("long")
+    def noted(x):
+        seen.add(1)
+        return x
+
+    monkeypatch.setattr(features, "pair_features_frame",
+                        lambda inp: frame(inp).withColumn("summary_length", noted("summary_length")))
+    rows = features.feature_drift_report(spark, root).where("feature = 'summary_length'").first()
+    assert seen.value == rows["scored_rows"] + rows["unscored_rows"]
+
+
+def test_misspellings_are_counted_without_sorting_the_words(spark):
+    from precis.operators.features import pair_features
+
+    usable = spark.createDataFrame([("s", "p", "a cat sat")], "student_id string, prompt_id string, text string")
+    prompts = spark.createDataFrame([("p", "a cat")], "prompt_id string, prompt_text string")
+    stops = spark.createDataFrame([("a", "overlap")], "word string, list_name string")
+    words = spark.createDataFrame([("cat", 1)], "word string, freq long")
+    out = pair_features(usable, prompts, stops, words)
+    assert out.first()["spelling_err_num"] == 2
+    assert "SortAggregate" not in out._jdf.queryExecution().sparkPlan().toString()
