@@ -85,42 +85,54 @@ class Tags:
 
 
 def best_tags(features: np.ndarray, weights: np.ndarray, tags: Tags) -> np.ndarray:
-    """The sequence of tags with the highest sum of weights.  The last rows of ``weights`` are those of neighbouring tags."""
-    scores = weights[features].sum(axis=1)
-    steps = weights[FEATURES:] + tags.allowed
-    total = np.where(np.arange(tags.count) % 2 + (np.arange(tags.count) == 0) > 0, scores[0], -np.inf)
-    back = np.zeros((len(scores), tags.count), dtype=int)
-    every = np.arange(tags.count)
+    """The sequence of tags with the highest sum of weights.  The last rows of ``weights`` are those of neighbouring tags.
+
+    With the weights of several taggers, one after the other, there is a sequence for each of them.
+    """
+    each = weights.reshape(-1, *weights.shape[-2:])
+    scores = each[:, features].sum(axis=2).swapaxes(0, 1)
+    steps = np.ascontiguousarray((each[:, FEATURES:] + tags.allowed).swapaxes(1, 2))
+    every, taggers = np.arange(tags.count), np.arange(len(each))
+    rows = (taggers[:, None] * tags.count + every) * tags.count  # where the ways to each tag start
+    total = np.where(every % 2 + (every == 0) > 0, scores[0], -np.inf)
+    back = np.zeros((len(scores), len(each), tags.count), dtype=int)
     for i in range(1, len(scores)):
-        ways = total[:, None] + steps
-        back[i] = ways.argmax(axis=0)
-        total = ways[back[i], every] + scores[i]
-    path = [int(total.argmax())]
+        ways = total[:, None, :] + steps
+        ways.argmax(axis=2, out=back[i])
+        total = ways.ravel().take(rows + back[i]) + scores[i]
+    path = [total.argmax(axis=1)]
     for i in range(len(scores) - 1, 0, -1):
-        path.append(int(back[i, path[-1]]))
-    return np.array(path[::-1])
-
-
-def one_pass(examples: list[tuple[np.ndarray, np.ndarray, np.ndarray]], weights: np.ndarray, tags: Tags) -> np.ndarray:
-    """The mean of the weights during a pass over ``examples``: (features, tags, whether each tag is certain)."""
-    weights, late = weights.copy(), np.zeros_like(weights)
-    for step, (features, truth, certain) in enumerate(examples):
-        found = best_tags(features, weights, tags)
-        truth = np.where(certain, truth, found)
-        if (found != truth).any():
-            for path, sign in ((truth, 1.0), (found, -1.0)):
-                for table, change in ((weights, sign), (late, sign * step)):
-                    np.add.at(table, (features, path[:, None]), change)
-                    np.add.at(table, (FEATURES + path[:-1], path[1:]), change)
-    return weights - late / max(1, len(examples))
-
-
-def examples_of(tokens: list[str], names: list[tuple[int, int, str]], tags: Tags) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    truth = tags.of_names(len(tokens), names)
+        path.append(back[i, taggers, path[-1]])
+    return np.stack(path[::-1], axis=1).reshape(*weights.shape[:-2], len(scores))
+
+
+def one_pass(examples: list[tuple[np.ndarray, list[tuple[int, np.ndarray, np.ndarray]]]], weights: np.ndarray, tags: Tags) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of each tagger's weights during a pass over ``examples``, and of how many it learned.
+
+    An example has the features of a sentence and, for each tagger that sees it, (number, tags, whether each tag is certain).
+    """
+    weights, late, steps = weights.copy(), np.zeros_like(weights), np.zeros(len(weights), dtype=int)
+    for features, told in examples:
+        paths = best_tags(features, weights, tags)
+        for k, truth, certain in told:
+            found = paths[k]
+            truth = np.where(certain, truth, found)
+            if (found != truth).any():
+                for path, sign in ((truth, 1.0), (found, -1.0)):
+                    for table, change in ((weights[k], sign), (late[k], sign * steps[k])):
+                        np.add.at(table, (features, path[:, None]), change)
+                        np.add.at(table, (FEATURES + path[:-1], path[1:]), change)
+            steps[k] += 1
+    return weights - late / np.maximum(1, steps)[:, None, None], steps
+
+
+def examples_of(tokens: list[str], told: dict[int, list[tuple[int, int, str]]], tags: Tags) -> list[tuple[np.ndarray, list[tuple[int, np.ndarray, np.ndarray]]]]:
+    """An example for each sentence of a text.  ``told``: the names that each tagger is told, by its number."""
+    truths = {k: tags.of_names(len(tokens), names) for k, names in told.items()}
     out = []
     for a, b in sentences(tokens):
         inner_capital = np.array([i > a and tokens[i][:1].isupper() for i in range(a, b)])
-        out.append((token_features(tokens[a:b]), truth[a:b], (truth[a:b] > 0) | ~inner_capital))
+        out.append((token_features(tokens[a:b]), [(k, truth[a:b], (truth[a:b] > 0) | ~inner_capital) for k, truth in truths.items()]))
     return out
 
 
@@ -136,15 +148,15 @@ def train(texts: DataFrame, taggers: list[int], labels: list[str], epochs: int =
     columns = [f"w{i}" for i in range(tags.count)]
     for _ in range(epochs):
         def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            rows = [(list(t), list(n), o) for frame in batches for t, n, o in zip(frame["tokens"], frame["names"], frame["only_told"])]
-            for k, weights in latest.items():
-                told = [e for t, names, only in rows if only != k
-                        for e in examples_of(t, [(n["at"], n["n"], n["label"]) for n in names if n["fold"] != k], tags)]
-                if told:
-                    new = one_pass(told, weights, tags) * len(told)
+            examples = [e for frame in batches for t, names, only in zip(frame["tokens"], frame["names"], frame["only_told"])
+                        for e in examples_of(list(t), {i: [(n["at"], n["n"], n["label"]) for n in names if n["fold"] != k]
+                                                       for i, k in enumerate(taggers) if only != k}, tags)]
+            for k, new, n in zip(taggers, *one_pass(examples, np.stack([latest[k] for k in taggers]), tags)):
+                if n:
+                    new = new * n
                     used = np.flatnonzero(new.any(axis=1))
                     yield pd.DataFrame(new[used], columns=columns).assign(tagger=k, feature=used, n=0)
-                    yield pd.DataFrame([[0.0] * tags.count], columns=columns).assign(tagger=k, feature=-1, n=len(told))
+                    yield pd.DataFrame([[0.0] * tags.count], columns=columns).assign(tagger=k, feature=-1, n=n)
 
         schema = ", ".join(f"{c} double" for c in columns) + ", tagger int, feature int, n long"
         summed = (texts.mapInPandas(learned, schema).groupBy("tagger", "feature")
@@ -158,7 +170,7 @@ def train(texts: DataFrame, taggers: list[int], labels: list[str], epochs: int =
 
 def find_names(texts: DataFrame, key: str, weights: dict[int, np.ndarray], labels: list[str]) -> DataFrame:
     """(tagger, key, start, phrase, label): the names that each tagger finds in ``text``; start counts characters."""
-    tags = Tags(labels)
+    tags, together = Tags(labels), np.stack(list(weights.values()))
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -169,9 +181,8 @@ def find_names(texts: DataFrame, key: str, weights: dict[int, np.ndarray], label
                     starts.append(text.index(token, at))
                     at = starts[-1] + len(token)
                 for a, b in sentences(tokens):
-                    features = token_features(tokens[a:b])
-                    for k, mine in weights.items():
-                        for i, n, label in tags.names(best_tags(features, mine, tags)):
+                    for k, path in zip(weights, best_tags(token_features(tokens[a:b]), together, tags)):
+                        for i, n, label in tags.names(path):
                             start, last = starts[a + i], a + i + n - 1
                             out.append((k, name, start, text[start:starts[last] + len(tokens[last])], label))
             yield pd.DataFrame(out, columns=["tagger", key, "start", "phrase", "label"])

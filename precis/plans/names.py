@@ -52,8 +52,12 @@ def training_texts(texts: DataFrame, names: DataFrame, key: str) -> DataFrame:
     marked = with_names(texts, names, key).select(F.col(key).cast("string").alias("key"), "tokens", "names", F.lit(None).cast("int").alias("only_told"))
     whole = F.array(F.struct(F.lit(0).alias("at"), F.size("tokens").alias("n"), "label", "fold"))
     alone = names.select(F.col("lower").alias("key"), "tokens", whole.alias("names"), F.col("fold").alias("only_told"))
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    return marked.unionByName(alone).repartition(1 + size // CHARACTERS_PER_TASK, "key").sortWithinPartitions("key")
+    return marked.unionByName(alone).repartition(tasks_for(texts), "key").sortWithinPartitions("key")
+
+
+def tasks_for(texts: DataFrame) -> int:
+    """Tasks among which ``texts`` are shared out; a small file of long texts would otherwise be left to one."""
+    return 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARACTERS_PER_TASK
 
 
 def save_tagger(spark: SparkSession, weights: np.ndarray, labels: list[str], path: str) -> None:
@@ -100,7 +104,7 @@ def entity_tagger(spark: SparkSession, root: str) -> DataFrame:
     full = weights.pop(FULL)
     save_tagger(spark, full, labels, run_path(spark, root, "name_tagger"))
     write_parquet(author_classes(inp.table("text_catalog"), full, labels), run_path(spark, root, "author_classes"))
-    found = nt.find_names(texts.withColumn("tokens", tokens("text")), "prompt_id", weights, labels)
+    found = nt.find_names(texts.repartition(tasks_for(texts)).withColumn("tokens", tokens("text")), "prompt_id", weights, labels)
     told = bounded(names.select("lower", F.col("fold").alias("told_fold")), rows_of=names)
     new = found.join(told, (F.lower("phrase") == F.col("lower")) & (F.col("tagger") != F.col("told_fold")), "left_anti")
     return new.select(F.col("tagger").alias("fold"), "prompt_id", "start", "phrase", "label")

@@ -25,6 +25,28 @@ def test_search_finds_the_best_allowed_sequence():
         assert tuple(nt.best_tags(features, weights, tags)) == max(every, key=total)
 
 
+def test_taggers_learn_together_as_they_do_alone():
+    """The sentences are made up for the test."""
+    tags = nt.Tags(["ORG", "PERSON"])
+    texts = [(f"We met {a} Brask of {b} Guild . They left {a} there .".split(), [(2, 2, "PERSON"), (5, 2, "ORG")])
+             for a in ("Marin", "Tolva", "Gedok") for b in ("Soreth", "Pelund")]
+    told = {0: lambda names: names[:1], 1: lambda names: names[1:], 2: lambda names: names}
+
+    def learned(taggers):
+        examples = [e for tokens, names in texts for e in nt.examples_of(tokens, {i: told[k](names) for i, k in enumerate(taggers)}, tags)]
+        return nt.one_pass(examples, np.zeros((len(taggers), nt.FEATURES + tags.count, tags.count)), tags)
+
+    together, steps = learned([0, 1, 2])
+    assert steps.tolist() == [12, 12, 12] and together.any(axis=(1, 2)).all()
+    for k in told:
+        assert np.array_equal(learned([k])[0][0], together[k])
+
+
+def test_long_texts_in_one_file_are_shared_out(spark):
+    texts = spark.range(8).selectExpr("id", f"repeat('word ', {names.CHARACTERS_PER_TASK // 10}) AS text").coalesce(1)
+    assert names.tasks_for(texts) == 5
+
+
 def test_tags_hold_names():
     tags = nt.Tags(["ORG", "PERSON"])
     found = tags.of_names(6, [(0, 2, "ORG"), (1, 1, "PERSON"), (2, 1, "PERSON"), (3, 1, "PERSON")])
