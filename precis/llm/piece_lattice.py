@@ -43,6 +43,8 @@ STOPS = ",.;:!?"
 UNKNOWN = 10.0
 #: Pieces at the head of a ranking that are about equally frequent.
 COMMON = 100
+#: Instead of an id: no piece ends here, and a character is written as its bytes.
+NO_PIECE, SPELLED = -1, -2
 #: Steps of a score in 1.
 STEPS = 1 << 20
 
@@ -61,15 +63,18 @@ class Vocabulary:
         stops = re.escape("".join(c for c in STOPS if c not in joined))
         word = f"{BLANK}*[^\\W\\d_]+(?=[{stops}])|" if stops else ""
         self.unit = re.compile(f"\n|{word}{BLANK}*[^{BLANK}\n]+|{BLANK}+")
-        #: For each first character: the id and score of the piece that ends there (id -1: none), and what can follow.
+        #: For each first character: the id and score of the piece that ends there (or NO_PIECE), and what can follow.
         self.starts: dict[str, list] = {}
         for piece, (i, score) in self.pieces.items():
             follow = self.starts
             for c in piece[:-1]:
-                node = follow.setdefault(c, [-1, 0.0, None])
+                node = follow.setdefault(c, [NO_PIECE, 0.0, None])
                 follow = node[2] = node[2] or {}
-            follow.setdefault(piece[-1], [-1, 0.0, None])[:2] = i, score
+            follow.setdefault(piece[-1], [NO_PIECE, 0.0, None])[:2] = i, score
         self.unknown = min((s for _, s in self.pieces.values()), default=0.0) - UNKNOWN
+        for node in self.starts.values():
+            if node[0] == NO_PIECE:
+                node[:2] = SPELLED, self.unknown
         spelled = {i: p.replace(BLANK, " ").encode() for p, (i, _) in self.pieces.items()}
         spelled |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         table = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
@@ -136,6 +141,44 @@ def segmentations(unit: str, vocabulary: Vocabulary, n: int) -> list[tuple[float
     return found
 
 
+def best_and_loss(unit: str, vocabulary: Vocabulary) -> tuple[list[int], float, float]:
+    """Ids and score of the best segmentation of ``unit``, and what the next one loses.
+
+    The same as from :func:`segmentations`, without its lattice and search: each place keeps the two
+    best scores of the text up to it, and the last piece of the best.
+    """
+    starts, size, stray = vocabulary.starts.get, len(unit), [SPELLED, vocabulary.unknown, None]
+    best, second = [-np.inf] * (size + 1), [-np.inf] * (size + 1)
+    origin, last = [0] * (size + 1), [SPELLED] * (size + 1)
+    best[0] = 0.0
+    for start, c in enumerate(unit):
+        before, end = best[start], start + 1
+        number, score, follow = starts(c, stray)
+        while True:
+            if number != NO_PIECE:
+                total, other = before + score, best[end]
+                if total >= other:  # of equal ones that with the shorter last piece
+                    behind = second[start] + score
+                    second[end] = other if other > behind else behind
+                    best[end], origin[end], last[end] = total, start, number
+                elif total > second[end]:
+                    second[end] = total
+            if follow is None or end == size or (piece := follow.get(unit[end])) is None:
+                break
+            number, score, follow = piece
+            end += 1
+    ids, at = [], size
+    while at:
+        start, number = origin[at], last[at]
+        if number >= 0:
+            ids.append(number)
+        else:
+            ids += [vocabulary.byte_ids[b] for b in reversed(unit[start].encode())]
+        at = start
+    ids.reverse()
+    return ids, best[size], best[size] - second[size]
+
+
 class Answers(dict):
     """For each unit, solved when first asked for: the ids (as bytes of 32-bit numbers) and the score of the best
     segmentation, and what the next one loses."""
@@ -154,8 +197,8 @@ class Answers(dict):
         if unit in self.before:
             answer = self[unit] = self.before[unit]
             return answer
-        best, *rest = segmentations(unit, self.vocabulary, 2)
-        answer = self[unit] = (array("i", best[1]).tobytes(), best[0], best[0] - rest[0][0] if rest else np.inf)
+        ids, score, loss = best_and_loss(unit, self.vocabulary)
+        answer = self[unit] = (array("i", ids).tobytes(), score, loss)
         return answer
 
 

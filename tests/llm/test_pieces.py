@@ -37,3 +37,18 @@ def test_most_words_have_the_library_ids(spark, root, path):
     words = [w for w in text.split() if w.isalpha()]
     same = [piece_lattice.segmentations("\u2581" + w, vocabulary, 1)[0][1] == ids for w, ids in zip(words, library.encode(words))]
     assert sum(same) > 0.75 * len(same)
+
+
+@pytest.mark.parametrize("word", ["\u2581segmentation", "aaaaaaa", "x", "\u2581\u2581", "caf\u00e9\u2603\U0001d518n", "\n", "\u2581if(a==b){c[0]=-1;}"])
+def test_the_best_and_its_lead_are_those_of_the_whole_search(path, word):
+    vocabulary = piece_lattice.read_vocabulary(path)
+    (best, ids), *others = piece_lattice.segmentations(word, vocabulary, 2)
+    lead = best - others[0][0] if others else float("inf")
+    assert piece_lattice.best_and_loss(word, vocabulary) == (ids, best, lead)
+
+
+def test_texts_are_encoded_without_a_search_for_each_word(path, monkeypatch):
+    vocabulary, searched, search = piece_lattice.read_vocabulary(path), [], piece_lattice.segmentations
+    monkeypatch.setattr(piece_lattice, "segmentations", lambda unit, *more: searched.append(unit) or search(unit, *more))
+    piece_lattice.encode_with_changes("every word of this text is new to the vocabulary", vocabulary, 3)
+    assert len(searched) == 2  # those that lose least, for the alternatives
